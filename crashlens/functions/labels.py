@@ -44,6 +44,10 @@ DRIVER_LICENSE = "DRIVER LICENSE"
 MOTOR_VEHICLE = "MOTOR VEHICLE"
 NOT_AVAILABLE = "NA"
 
+# White space as the text clean-ups understand it: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = r"[ \t\n\x0B\f\r]"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -99,7 +103,7 @@ def normalize_text(text: str | Column) -> Column:
 
     NULL stays NULL; text that is only white space becomes ``''``.
     """
-    collapsed = F.regexp_replace(_col(text), r"\s+", " ")
+    collapsed = F.regexp_replace(_col(text), WHITE_SPACE + "+", " ")
     return F.upper(F.regexp_replace(collapsed, r"^ | $", ""))
 
 
@@ -109,7 +113,7 @@ def clean_zip(zip_code: str | Column = "DRVR_ZIP") -> Column:
     White space is trimmed; five ASCII digits are kept as they are, ZIP+4
     (``78701-1234``) keeps its first five characters, anything else is NULL.
     """
-    trimmed = F.regexp_replace(_col(zip_code), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(_col(zip_code), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
     return (
         F.when(trimmed.rlike(r"^[0-9]{5}$"), trimmed)
         .when(trimmed.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(trimmed, 1, 5))

@@ -12,7 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
-from crashlens.sources.tables import read_table
+from crashlens.plans import approx as Approx
+from crashlens.plans import extracts as Extracts
+from crashlens.plans import facts as Facts
+from crashlens.plans import graph as Graph
+from crashlens.plans import quality as Q
+from crashlens.plans import report as Report
+from crashlens.plans import risk_model as Risk
+from crashlens.plans import timeline as Time
+from crashlens.schema import TABLE_NAMES
+from crashlens.session import job_output_dir, shared_root
+from crashlens.sources import ingest as Ingest
+from crashlens.sources.tables import Locations, read_table, read_tables, table_path
+from crashlens.streaming import fatalities as StreamFatalities
+from crashlens.streaming import reports as StreamReports
+from crashlens.streaming import units as StreamUnits
 
 
 def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -133,3 +147,243 @@ def licensed_speeding_multiplicity(spark: SparkSession, data_dir: str) -> DataFr
     """Per unit key: speeding, endorsement and restriction rows and their product."""
     charges, endorsements, restrictions = _read(spark, data_dir, "unit_charges", "unit_endorsements", "unit_restrictions")
     return A.licensed_speeding_multiplicity(charges, endorsements, restrictions)
+
+
+# --- data quality and clean-up -------------------------------------------------------------------
+
+
+def charge_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge rows per normalised charge text, with a speeding flag."""
+    (charges,) = _read(spark, data_dir, "unit_charges")
+    return Q.charge_text_counts(charges)
+
+
+def driver_zip_clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person rows per cleaned five-digit zip."""
+    (persons,) = _read(spark, data_dir, "crash_persons")
+    return Q.driver_zip_clean_counts(persons)
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, NULL, NA, padding and distinct counts for every column of the seven tables."""
+    return Q.column_quality_profile(spark, read_tables(spark, data_dir))
+
+
+def unit_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit keys on several rows, split into versions and exact copies."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Q.unit_key_duplicates(units)
+
+
+def orphan_person_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person keys whose unit is missing from crash_units."""
+    persons, units = _read(spark, data_dir, "crash_persons", "crash_units")
+    return Q.orphan_person_keys(persons, units)
+
+
+def death_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes whose unit deaths differ from their killed person records."""
+    units, persons = _read(spark, data_dir, "crash_units", "crash_persons")
+    return Q.death_count_mismatches(units, persons)
+
+
+def crashes_missing_property_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes with no damaged-property row or an empty one."""
+    units, damages = _read(spark, data_dir, "crash_units", "crash_damages")
+    return Q.crashes_missing_property_entry(units, damages)
+
+
+def report_severity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes whose amended report changed the severity."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return Q.report_severity_changes(reports)
+
+
+def crash_units_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest received version of every unit key."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Q.crash_units_current(units)
+
+
+def crash_reports_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest report version of every crash."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return Q.crash_reports_current(reports)
+
+
+def units_where_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit rows matching the default SQL filter (hit-and-run units with injuries)."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Q.units_where_expression(units)
+
+
+def top_values_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent values, ties kept, of the ranked label columns."""
+    units, persons = _read(spark, data_dir, "crash_units", "crash_persons")
+    return Q.top_values_by_column(units, persons)
+
+
+# --- facts ---------------------------------------------------------------------------------------
+
+
+def person_unit_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the person-unit wide table and return it as written."""
+    persons, units = _read(spark, data_dir, "crash_persons", "crash_units")
+    target = f"{job_output_dir(spark, 'person_unit_facts', data_dir)}/table"
+    Facts.person_unit_facts(persons, units).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def unit_fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit key: rows in each unit-level table."""
+    units, persons, charges, endorsements, restrictions = _read(
+        spark, data_dir, "crash_units", "crash_persons", "unit_charges", "unit_endorsements", "unit_restrictions"
+    )
+    return Facts.unit_fact_summary(units, persons, charges, endorsements, restrictions)
+
+
+def crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crash: report presence, units, persons, deaths and damage rows."""
+    reports, units, persons, damages = _read(spark, data_dir, "crash_reports", "crash_units", "crash_persons", "crash_damages")
+    return Facts.crash_summary(reports, units, persons, damages)
+
+
+# --- time ------------------------------------------------------------------------------------------
+
+
+def crash_counts_by_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes and fatal crashes per one-hour window."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return Time.crash_counts_by_hour_window(reports)
+
+
+def rolling_7day_killed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Killed persons per day and over the trailing week."""
+    reports, persons = _read(spark, data_dir, "crash_reports", "crash_persons")
+    return Time.rolling_7day_killed(reports, persons)
+
+
+def report_delay_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median first-report delay and late share per county."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return Time.report_delay_by_county(reports)
+
+
+def fatal_crashes_by_county_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatal crashes and killed persons per county and month."""
+    reports, persons = _read(spark, data_dir, "crash_reports", "crash_persons")
+    return Time.fatal_crashes_by_county_month(reports, persons)
+
+
+def alcohol_crashes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alcohol-related units and crashes per hour of day."""
+    units, reports = _read(spark, data_dir, "crash_units", "crash_reports")
+    return Time.alcohol_crashes_by_hour(units, reports)
+
+
+def top_makes_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three most frequent makes per licence state over current units, ties kept."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Q.top_makes_per_state(units)
+
+
+def hit_and_run_share_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit-and-run units and their share per make over current motor-vehicle units."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Q.hit_and_run_share_by_make(units)
+
+
+# --- sketches, graph, model ----------------------------------------------------------------------
+
+
+def approx_distinct_crashes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct crashes per licence state."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Approx.approx_distinct_crashes_by_state(units)
+
+
+def approx_top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent makes."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Approx.approx_top_makes(units)
+
+
+def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay percentiles per county."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return Approx.approx_report_delay_quantiles(reports)
+
+
+def approx_distinct_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct VINs."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Approx.approx_distinct_vins(units)
+
+
+def repeat_vehicle_crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes linked through shared VINs, grouped by connected component."""
+    shared_root(spark)
+    (units,) = _read(spark, data_dir, "crash_units")
+    return Graph.repeat_vehicle_crash_groups(units)
+
+
+def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the risk model, write scores and held-out ROC area, return the scores."""
+    (units,) = _read(spark, data_dir, "crash_units")
+    folder = job_output_dir(spark, "fatality_risk_model", data_dir)
+    result = Risk.fatality_risk_model(units)
+    result.scores.write.mode("overwrite").parquet(f"{folder}/scores")
+    spark.createDataFrame([(result.held_out_auc,)], "held_out_auc double").write.mode("overwrite").parquet(
+        f"{folder}/metrics"
+    )
+    return spark.read.parquet(f"{folder}/scores")
+
+
+# --- jobs that write tables ------------------------------------------------------------------------
+
+
+def exact_copy_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write de-duplicated copies of the seven tables; return per-table counts."""
+    return Extracts.exact_copy_removal(spark, read_tables(spark, data_dir), job_output_dir(spark, "exact_copy_removal", data_dir))
+
+
+def crash_subset_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crashes with id divisible by 100 from every table; return per-table counts."""
+    return Extracts.crash_subset_extract(
+        spark, read_tables(spark, data_dir), job_output_dir(spark, "crash_subset_extract", data_dir)
+    )
+
+
+def crash_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the seven raw tables with declared schemas and a quarantine; return per-table counts."""
+    raw = {name: spark.read.parquet(table_path(data_dir, name)) for name in TABLE_NAMES}
+    return Ingest.crash_tables_ingest(spark, raw, job_output_dir(spark, "crash_tables_ingest", data_dir))
+
+
+def crash_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ten analyses for a ``local`` environment reading ``data_dir``; return the manifest."""
+    location_map = {
+        "local": {"input_dir": data_dir, "output_dir": job_output_dir(spark, "crash_report_job", data_dir)}
+    }
+    return Report.run_crash_report(spark, Locations.resolve(location_map, "local"))
+
+
+# --- streams -------------------------------------------------------------------------------------
+
+
+def crash_units_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream crash_units into the current units table; return the table."""
+    base = job_output_dir(spark, "crash_units_stream_upsert", data_dir)
+    return StreamUnits.crash_units_stream_upsert(spark, data_dir, base, file_pattern="crash_units.parquet")
+
+
+def crash_reports_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream crash_reports into daily crash counts, late reports set aside; return the counts."""
+    base = job_output_dir(spark, "crash_reports_stream_daily", data_dir)
+    return StreamReports.crash_reports_stream_daily(spark, data_dir, base, file_pattern="crash_reports.parquet")
+
+
+def male_fatality_crashes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream crash_persons into the male-fatality crash table; return it."""
+    base = job_output_dir(spark, "male_fatality_crashes_stream", data_dir)
+    return StreamFatalities.male_fatality_crashes_stream(spark, data_dir, base, file_pattern="crash_persons.parquet")

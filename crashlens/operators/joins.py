@@ -80,3 +80,27 @@ def salted_inner_join(
         .drop("_splits")
     )
     return big_salted.join(small_salted, [*key_list, "_salt"], "inner").drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group like any other).
+
+    The output has each key once (taken from the left, or from the right for
+    right-only rows of an outer join) followed by the other columns of both sides.
+    """
+    key_list = list(keys)
+    lhs, rhs = left.alias("_l"), right.alias("_r")
+    cond = None
+    for k in key_list:
+        test = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+        cond = test if cond is None else cond & test
+    joined = lhs.join(rhs, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    if how in ("right", "right_outer", "full", "full_outer", "outer", "fullouter"):
+        key_cols = [F.coalesce(F.col(f"_l.{k}"), F.col(f"_r.{k}")).alias(k) for k in key_list]
+    else:
+        key_cols = [F.col(f"_l.{k}").alias(k) for k in key_list]
+    others = [F.col(f"_l.{c}") for c in left.columns if c not in key_list]
+    others += [F.col(f"_r.{c}") for c in right.columns if c not in key_list]
+    return joined.select(*key_cols, *others)

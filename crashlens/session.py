@@ -8,6 +8,7 @@ such setting gets a fresh private folder, so tests and laptop runs work too.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -90,9 +91,17 @@ def output_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/crashlens"
 
 
-def job_output_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of one job; a rerun overwrites what is inside."""
-    return f"{output_root(spark)}/{job}"
+def job_output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output folder of one job; a rerun overwrites what is inside.
+
+    With ``source`` (the input location), the folder also carries a short
+    digest of it, so runs over different inputs never share outputs or
+    streaming checkpoints.
+    """
+    folder = f"{output_root(spark)}/{job}"
+    if source is not None:
+        folder += "/" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return folder
 
 
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
