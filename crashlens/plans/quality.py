@@ -269,13 +269,13 @@ def report_severity_changes(reports: DataFrame) -> DataFrame:
 
 
 REPORT_SEVERITY_CHANGES_SQL = """
-SELECT CRASH_ID, first_severity, last_severity, versions FROM (
-  SELECT CRASH_ID,
-         arg_min(CRASH_SEV_ID, RPT_VERSION) AS first_severity,
-         arg_max(CRASH_SEV_ID, RPT_VERSION) AS last_severity,
-         COUNT(DISTINCT RPT_VERSION) AS versions
-  FROM crash_reports GROUP BY CRASH_ID)
-WHERE versions >= 2 AND first_severity IS DISTINCT FROM last_severity
+WITH v AS (SELECT CRASH_ID, MIN(RPT_VERSION) AS lo, MAX(RPT_VERSION) AS hi, COUNT(DISTINCT RPT_VERSION) AS versions
+           FROM crash_reports GROUP BY CRASH_ID HAVING COUNT(DISTINCT RPT_VERSION) >= 2),
+s AS (SELECT DISTINCT CRASH_ID, RPT_VERSION, CRASH_SEV_ID FROM crash_reports)
+SELECT v.CRASH_ID, f.CRASH_SEV_ID AS first_severity, l.CRASH_SEV_ID AS last_severity, v.versions
+FROM v JOIN s f ON f.CRASH_ID = v.CRASH_ID AND f.RPT_VERSION = v.lo
+       JOIN s l ON l.CRASH_ID = v.CRASH_ID AND l.RPT_VERSION = v.hi
+WHERE f.CRASH_SEV_ID IS DISTINCT FROM l.CRASH_SEV_ID
 """
 
 
