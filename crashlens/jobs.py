@@ -230,8 +230,9 @@ def person_unit_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the person-unit wide table and return it as written."""
     persons, units = _read(spark, data_dir, "crash_persons", "crash_units")
     target = f"{job_output_dir(spark, 'person_unit_facts', data_dir)}/table"
-    Facts.person_unit_facts(persons, units).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    facts = Facts.person_unit_facts(persons, units)
+    facts.write.mode("overwrite").parquet(target)
+    return spark.read.schema(facts.schema).parquet(target)
 
 
 def unit_fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,10 +334,11 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_output_dir(spark, "fatality_risk_model", data_dir)
     result = Risk.fatality_risk_model(units)
     result.scores.write.mode("overwrite").parquet(f"{folder}/scores")
+    result.release()
     spark.createDataFrame([(result.held_out_auc,)], "held_out_auc double").write.mode("overwrite").parquet(
         f"{folder}/metrics"
     )
-    return spark.read.parquet(f"{folder}/scores")
+    return spark.read.schema(result.scores.schema).parquet(f"{folder}/scores")
 
 
 # --- jobs that write tables ------------------------------------------------------------------------

@@ -1,9 +1,11 @@
 """Approximate answers from mergeable sketches.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna summary (``percentile_approx``). Both are partial
-aggregates: every task builds a small fixed-size sketch and only sketches are
-shuffled, whatever the size of a group.
+Distinct counts use the HyperLogLog sketch of Apache DataSketches
+(``hll_sketch_agg``, relative standard error about 1.04 / sqrt(2^lg_k)) and
+quantiles the Greenwald-Khanna summary (``percentile_approx``). Both are
+partial aggregates: every task builds a small bounded sketch and only sketches
+are shuffled, whatever the size of a group. The HLL sketches are also
+mergeable later (``hll_union_agg``), so daily sketches can be rolled up.
 """
 
 from __future__ import annotations
@@ -15,16 +17,22 @@ from crashlens.operators import desc_then_label, top_k
 from crashlens.plans.timeline import first_report_delays
 
 
-def approx_distinct_crashes_by_state(units: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL crashes per licence state (NULL state is one group)."""
-    return units.groupBy("VEH_LIC_STATE_ID").agg(
-        F.approx_count_distinct("CRASH_ID", relative_sd).cast("double").alias("approx_crashes")
-    )
+def distinct_estimate(column: str, lg_k: int):
+    """Estimated distinct non-NULL values of ``column`` from a DataSketches HLL sketch."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_distinct_crashes_by_state(units: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL crashes per licence state (NULL state is one group).
+
+    ``lg_k = 14`` gives a relative standard error near 0.8 %.
+    """
+    return units.groupBy("VEH_LIC_STATE_ID").agg(distinct_estimate("CRASH_ID", lg_k).alias("approx_crashes"))
 
 
-def approx_distinct_vins(units: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct non-NULL VINs."""
-    return units.agg(F.approx_count_distinct("VIN", relative_sd).cast("double").alias("approx_vins"))
+def approx_distinct_vins(units: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct non-NULL VINs; ``lg_k = 16`` gives about 0.4 % standard error."""
+    return units.agg(distinct_estimate("VIN", lg_k).alias("approx_vins"))
 
 
 def approx_top_makes(units: DataFrame, k: int = 10) -> DataFrame:

@@ -15,10 +15,11 @@ def _counts(spark: SparkSession, table: str, before: DataFrame, after_path: str,
     """One row: ``table`` and the row counts of ``before`` and of the table written at ``after_path``.
 
     Both inputs are counted in a single aggregation over their union, so no
-    join of one-row results is needed.
+    join of one-row results is needed. The written table has the schema of
+    ``before``, which is passed to the reader instead of being inferred again.
     """
     tagged = before.select(F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
-        spark.read.parquet(after_path).select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
+        spark.read.schema(before.schema).parquet(after_path).select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
     )
     return tagged.agg(
         F.coalesce(F.sum("_in"), F.lit(0)).cast("bigint").alias(before_name),

@@ -74,15 +74,18 @@ def run_crash_report(
         tables["crash_units"] = tables["crash_units"].select(*UNIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         tables["crash_persons"] = tables["crash_persons"].select(*PERSON_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         shared = [tables["crash_units"], tables["crash_persons"]]
+    schemas = {}
     try:
         for name, analysis in ANALYSES.items():
-            analysis(tables).write.mode("overwrite").format(result_format).option("header", "true").save(outputs[name])
+            result = analysis(tables)
+            schemas[name] = result.schema
+            result.write.mode("overwrite").format(result_format).option("header", "true").save(outputs[name])
     finally:
         for df in shared:
             df.unpersist()
     manifest = None
     for name in ANALYSES:
-        written = spark.read.format(result_format).option("header", "true").load(outputs[name])
+        written = spark.read.format(result_format).schema(schemas[name]).option("header", "true").load(outputs[name])
         row = written.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("analysis"), "rows_written")
         manifest = row if manifest is None else manifest.unionByName(row)
     return manifest

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -43,11 +44,19 @@ HOLD_OUT_MODULUS = 5
 
 @dataclass
 class RiskModelResult:
-    """Scores for every current motor-vehicle unit, the fitted pipeline and the held-out ROC area."""
+    """Scores for every current motor-vehicle unit, the fitted pipeline and the held-out ROC area.
+
+    The examples stay persisted while the scores are used; call ``release``
+    once they are written.
+    """
 
     scores: DataFrame
     model: PipelineModel
     held_out_auc: float
+    examples: DataFrame
+
+    def release(self) -> None:
+        self.examples.unpersist()
 
 
 def model_examples(units: DataFrame) -> DataFrame:
@@ -80,8 +89,12 @@ def build_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
 
 
 def fatality_risk_model(units: DataFrame, max_iter: int = 50, reg_param: float = 0.01) -> RiskModelResult:
-    """Fit on labelled, non-held-out units; score every current motor-vehicle unit."""
-    examples = model_examples(units)
+    """Fit on labelled, non-held-out units; score every current motor-vehicle unit.
+
+    The examples (one deduplicated row per current unit) are persisted
+    because fitting passes over them once per optimiser iteration.
+    """
+    examples = model_examples(units).persist(StorageLevel.MEMORY_AND_DISK)
     training = examples.where(~F.col("held_out") & F.col("label").isNotNull())
     model = build_pipeline(max_iter, reg_param).fit(training)
     scored = model.transform(examples)
@@ -89,4 +102,4 @@ def fatality_risk_model(units: DataFrame, max_iter: int = 50, reg_param: float =
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="fatality_score", labelCol="label", metricName="areaUnderROC")
     held_out = scores.where(F.col("held_out") & F.col("label").isNotNull())
     auc = float(evaluator.evaluate(held_out)) if held_out.limit(1).count() else float("nan")
-    return RiskModelResult(scores.select(*UNIT_KEY, "fatality_score"), model, auc)
+    return RiskModelResult(scores.select(*UNIT_KEY, "fatality_score"), model, auc, examples)

@@ -53,12 +53,12 @@ def crash_tables_ingest(spark: SparkSession, raw: Mapping[str, DataFrame], outpu
         rejects = bad if rejects is None else rejects.unionByName(bad)
     rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/{QUARANTINE}")
 
-    quarantine = spark.read.parquet(f"{out}/{QUARANTINE}")
+    quarantine = spark.read.schema(rejects.schema).parquet(f"{out}/{QUARANTINE}")
     parts = []
     for name in TABLE_NAMES:
         tagged = (
             typed[name].select(F.lit(1).alias("_r"), F.lit(0).alias("_l"), F.lit(0).alias("_q"))
-            .unionByName(spark.read.parquet(f"{out}/{name}").select(F.lit(0).alias("_r"), F.lit(1).alias("_l"), F.lit(0).alias("_q")))
+            .unionByName(spark.read.schema(typed[name].schema).parquet(f"{out}/{name}").select(F.lit(0).alias("_r"), F.lit(1).alias("_l"), F.lit(0).alias("_q")))
             .unionByName(
                 quarantine.where(F.col("table_name") == name).select(F.lit(0).alias("_r"), F.lit(0).alias("_l"), F.lit(1).alias("_q"))
             )
