@@ -5,9 +5,9 @@ DataFrame; constants are keyword arguments with the standard defaults. Joins
 between person rows and unit rows count *pairs*: an exact copy or a
 re-submitted version on either side multiplies the pairs, exactly as a plain
 join of the raw rows would. The pair counts are computed from per-key row
-counts (see ``crashlens.operators.pairs``), which gives the same numbers
-without materialising the join and without one task receiving the whole of a
-heavily skewed crash.
+counts on the person (or charge) side, joined to the raw unit rows (see
+``crashlens.operators.pairs``): the same numbers without materialising the
+join and without one task receiving the whole of a heavily skewed crash.
 
 Every analysis has a reference query in SQL (the ``*_SQL`` constants) written
 as the plain join it replaces; tests run both and compare.
@@ -115,7 +115,7 @@ def top_makes_fatal_no_airbag(persons: DataFrame, units: DataFrame, k: int = 5)
         & (F.col("PRSN_TYPE_ID") == L.DRIVER)
     )
     cars = units.where(L.is_car())
-    pairs = pair_weights(keyed_counts(cars, KEY, ["VEH_MAKE_ID"], "_u"), keyed_counts(drivers, KEY, (), "_p"), KEY, "_u", "_p")
+    pairs = pair_weights(cars.select(*KEY, "VEH_MAKE_ID"), keyed_counts(drivers, KEY, (), "_p"), KEY, None, "_p")
     per_make = sum_pairs(pairs, ["VEH_MAKE_ID"], "VEH_MAKE_COUNT", when=F.col("VEH_MAKE_ID").isNotNull())
     return top_k(per_make, desc_then_label("VEH_MAKE_COUNT", "VEH_MAKE_ID"), k)
 
@@ -135,7 +135,7 @@ def licensed_hit_and_run_count(persons: DataFrame, units: DataFrame) -> DataFram
     """Pairs of a driver holding a ``DRIVER LICENSE`` and a hit-and-run unit row of the same unit."""
     drivers = persons.where((F.col("DRVR_LIC_TYPE_ID") == L.DRIVER_LICENSE) & (F.col("PRSN_TYPE_ID") == L.DRIVER))
     hit_and_run = units.where(F.col("VEH_HNR_FL") == "Y")
-    pairs = pair_weights(keyed_counts(drivers, KEY, (), "_p"), keyed_counts(hit_and_run, KEY, (), "_u"), KEY, "_p", "_u")
+    pairs = pair_weights(hit_and_run.select(*KEY), keyed_counts(drivers, KEY, (), "_p"), KEY, None, "_p")
     return sum_or_zero(pairs, F.col("pairs"), "vehicle_count")
 
 
@@ -149,9 +149,7 @@ WHERE p.DRVR_LIC_TYPE_ID = 'DRIVER LICENSE' AND p.PRSN_TYPE_ID = 'DRIVER' AND u.
 def top_state_non_female(persons: DataFrame, units: DataFrame, k: int = 1) -> DataFrame:
     """The licence state with the most pairs of non-female persons (gender not NULL) and their units."""
     persons_kept = persons.where(F.col("PRSN_GNDR_ID") != L.FEMALE)
-    pairs = pair_weights(
-        keyed_counts(units, KEY, ["VEH_LIC_STATE_ID"], "_u"), keyed_counts(persons_kept, KEY, (), "_p"), KEY, "_u", "_p"
-    )
+    pairs = pair_weights(units.select(*KEY, "VEH_LIC_STATE_ID"), keyed_counts(persons_kept, KEY, (), "_p"), KEY, None, "_p")
     per_state = sum_pairs(pairs, ["VEH_LIC_STATE_ID"], "VEH_LIC_STATE_COUNT", when=F.col("VEH_LIC_STATE_ID").isNotNull())
     return top_k(per_state, desc_then_label("VEH_LIC_STATE_COUNT", "VEH_LIC_STATE_ID"), k)
 
@@ -191,11 +189,7 @@ def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFra
     """Per body style (``NA``, ``UNKNOWN`` and NULL dropped), the ethnicity paired with it most often."""
     styled = units.where(F.col("VEH_BODY_STYL_ID").isNotNull() & ~F.col("VEH_BODY_STYL_ID").isin("NA", "UNKNOWN"))
     pairs = pair_weights(
-        keyed_counts(styled, KEY, ["VEH_BODY_STYL_ID"], "_u"),
-        keyed_counts(persons, KEY, ["PRSN_ETHNICITY_ID"], "_p"),
-        KEY,
-        "_u",
-        "_p",
+        styled.select(*KEY, "VEH_BODY_STYL_ID"), keyed_counts(persons, KEY, ["PRSN_ETHNICITY_ID"], "_p"), KEY, None, "_p"
     )
     counts = sum_pairs(pairs, ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], "ethnicity_count")
     best = top_per_group(counts, ["VEH_BODY_STYL_ID"], desc_then_label("ethnicity_count", "PRSN_ETHNICITY_ID"))
@@ -234,9 +228,7 @@ WHERE VEH_BODY_STYL_ID IN {_CARS_SQL}
 def top_alcohol_zip_codes(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` driver zips, as written, among persons of alcohol-involved cars (NULL zips dropped)."""
     zips = persons.where(F.col("DRVR_ZIP").isNotNull())
-    pairs = pair_weights(
-        keyed_counts(alcohol_cars(units), KEY, (), "_u"), keyed_counts(zips, KEY, ["DRVR_ZIP"], "_p"), KEY, "_u", "_p"
-    )
+    pairs = pair_weights(alcohol_cars(units).select(*KEY), keyed_counts(zips, KEY, ["DRVR_ZIP"], "_p"), KEY, None, "_p")
     per_zip = sum_pairs(pairs, ["DRVR_ZIP"], "count")
     return top_k(per_zip, desc_then_label("count", "DRVR_ZIP"), k)
 
@@ -313,11 +305,7 @@ def top_unit_colors(units: DataFrame, n: int = 10) -> DataFrame:
 def top_speeding_states(charges: DataFrame, units: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` licence states (NULL included) with the most speeding charge-unit pairs."""
     pairs = pair_weights(
-        keyed_counts(units, KEY, ["VEH_LIC_STATE_ID"], "_u"),
-        keyed_counts(speeding_charges(charges), KEY, (), "_c"),
-        KEY,
-        "_u",
-        "_c",
+        units.select(*KEY, "VEH_LIC_STATE_ID"), keyed_counts(speeding_charges(charges), KEY, (), "_c"), KEY, None, "_c"
     )
     per_state = sum_pairs(pairs, ["VEH_LIC_STATE_ID"], "count")
     return top_k(per_state, desc_then_label("count", "VEH_LIC_STATE_ID"), n)
@@ -366,9 +354,9 @@ def top_speeding_makes(
     12 per eligible unit row. Every make whose rank (1 + makes with a strictly
     higher count) is at most ``k`` is returned, so ties can give more rows.
     """
-    eligible = keyed_counts(eligible_units(charges, units, n_colors, n_states), KEY, ["VEH_MAKE_ID"], "_u")
+    eligible = eligible_units(charges, units, n_colors, n_states).select(*KEY, "VEH_MAKE_ID")
     multiplicity = licensed_speeding_multiplicity(charges, endorsements, restrictions).select(*KEY, "joined_rows")
-    pairs = pair_weights(eligible, multiplicity, KEY, "_u", "joined_rows")
+    pairs = pair_weights(eligible, multiplicity, KEY, None, "joined_rows")
     per_make = sum_pairs(pairs, ["VEH_MAKE_ID"], "count")
     return top_k_with_ties(per_make, "count", k)
 
