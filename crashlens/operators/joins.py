@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def semi_join_values(df: DataFrame, values: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -33,17 +34,24 @@ def count_per_key_with_nulls(df: DataFrame, key: str, payload: str) -> DataFrame
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float, min_rows: int) -> DataFrame:
-    """Keys holding at least ``share`` of all rows (and at least ``min_rows`` rows).
+    """Keys holding at least ``share`` of all rows (and at least ``min_rows`` rows), with their row counts.
 
-    At most ``1 / share`` keys can qualify, so the result has a proven size
-    bound and may be broadcast. One aggregate action computes the total.
+    At most ``1 / share`` keys can qualify, so the list has a proven size
+    bound: it is gathered once (two small jobs: a row count and a per-key
+    count filtered by the threshold) and returned as a local DataFrame that
+    is safe to broadcast and costs nothing to reuse.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    spark = df.sparkSession
+    total = df.count()
     threshold = max(min_rows, math.ceil(total * share))
-    return counts.where(F.col("_rows") >= threshold).select(*keys, "_rows").limit(int(math.floor(1 / share)))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    bound = int(math.floor(1 / share))
+    rows = counts.where(F.col("_rows") >= threshold).limit(bound).collect()
+    key_fields = [df.schema[k] for k in keys]
+    schema = T.StructType([*key_fields, T.StructField("_rows", T.LongType(), False)])
+    return spark.createDataFrame([tuple(r) for r in rows], schema)
 
 
 def salted_inner_join(
@@ -71,7 +79,10 @@ def salted_inner_join(
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (
         big.join(hot, key_list, "left")
-        .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_splits"))))
+        .withColumn(
+            "_salt",
+            F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_splits").cast("long")).cast("int")),
+        )
         .drop("_splits")
     )
     small_salted = (
