@@ -4,10 +4,12 @@ crash-consistent subsets for development runs."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.concurrent import run_all
 from crashlens.schema import TABLE_NAMES
 
 
@@ -27,7 +29,13 @@ def _counts(spark: SparkSession, table: str, before: DataFrame, after_path: str,
     ).select(F.lit(table).alias("table_name"), before_name, after_name)
 
 
-def exact_copy_removal(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def exact_copy_removal(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str, parallelism: int = 4
+) -> DataFrame:
     """Write each table with exact copies removed; return rows in, rows out and copies removed.
 
     Rows are copies when every column is equal, NULL matching NULL. Rows that
@@ -35,11 +43,9 @@ def exact_copy_removal(spark: SparkSession, tables: Mapping[str, DataFrame], out
     its own output removes nothing. Each table is written to
     ``<output_dir>/<table>``, replacing an earlier run's output.
     """
-    parts = []
-    for name in TABLE_NAMES:
-        path = f"{output_dir.rstrip('/')}/{name}"
-        tables[name].distinct().write.mode("overwrite").parquet(path)
-        parts.append(_counts(spark, name, tables[name], path, "rows_in", "rows_out"))
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in TABLE_NAMES}
+    run_all({name: partial(_write, tables[name].distinct(), paths[name]) for name in TABLE_NAMES}, parallelism)
+    parts = [_counts(spark, name, tables[name], paths[name], "rows_in", "rows_out") for name in TABLE_NAMES]
     summary = parts[0]
     for part in parts[1:]:
         summary = summary.unionByName(part)
@@ -61,7 +67,12 @@ EXACT_COPY_REMOVAL_SQL = (
 
 
 def crash_subset_extract(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str, modulus: int = 100, residue: int = 0
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    modulus: int = 100,
+    residue: int = 0,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write, from every table, the rows of crashes whose id leaves ``residue`` modulo ``modulus``.
 
@@ -71,14 +82,13 @@ def crash_subset_extract(
     """
     if modulus <= 0 or not 0 <= residue < modulus:
         raise ValueError("need modulus > 0 and 0 <= residue < modulus")
-    parts = []
-    for name in TABLE_NAMES:
-        path = f"{output_dir.rstrip('/')}/{name}"
-        chosen = tables[name].where(
-            F.col("CRASH_ID").isNotNull() & (F.pmod(F.col("CRASH_ID"), F.lit(modulus)) == residue)
-        )
-        chosen.write.mode("overwrite").parquet(path)
-        parts.append(_counts(spark, name, tables[name], path, "rows_in", "rows_kept"))
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in TABLE_NAMES}
+    chosen = {
+        name: tables[name].where(F.col("CRASH_ID").isNotNull() & (F.pmod(F.col("CRASH_ID"), F.lit(modulus)) == residue))
+        for name in TABLE_NAMES
+    }
+    run_all({name: partial(_write, chosen[name], paths[name]) for name in TABLE_NAMES}, parallelism)
+    parts = [_counts(spark, name, tables[name], paths[name], "rows_in", "rows_kept") for name in TABLE_NAMES]
     summary = parts[0]
     for part in parts[1:]:
         summary = summary.unionByName(part)

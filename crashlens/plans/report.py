@@ -4,8 +4,8 @@ and write each result to its own folder.
 Locations come from a per-environment map (see ``crashlens.sources.Locations``).
 Every input path is resolved before anything runs, so an unknown environment
 or table fails the job up front. Each table is read once and shared by all
-analyses; the two tables most analyses read (units and persons) are persisted
-in pruned form for the length of the run. Results are written in full with
+analyses, each scanning only the columns it needs; the analyses run as a few
+concurrent Spark jobs. Results are written in full with
 overwrite, so a rerun replaces the previous results, and any failing analysis
 fails the job.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import json
+from functools import partial
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens.concurrent import run_all
 from crashlens.sources.tables import Locations
 
 REPORT_TABLES = ("crash_units", "crash_persons", "unit_charges", "unit_endorsements", "unit_restrictions", "crash_damages")
@@ -59,12 +61,22 @@ ANALYSES: dict[str, AnalysisFn] = {
 
 
 def run_crash_report(
-    spark: SparkSession, locations: Locations, persist_shared: bool = True, result_format: str = "parquet"
+    spark: SparkSession,
+    locations: Locations,
+    persist_shared: bool = False,
+    result_format: str = "parquet",
+    parallelism: int = 4,
 ) -> DataFrame:
     """Run all ten analyses, write each result to ``locations.output_path(name)``, return the manifest.
 
-    The manifest has one row per analysis with ``rows_written``, counted
-    from the written result.
+    Every input location is resolved before anything runs. Each table is
+    opened once and its DataFrame shared by the analyses; each analysis then
+    scans only the columns it needs, with its filters pushed into the reader.
+    ``persist_shared`` keeps the pruned units and persons in executor memory
+    and disk for the run instead (measured slower on Parquet inputs). Up to
+    ``parallelism`` analyses run as concurrent Spark jobs; any failure fails
+    the job after the others finish. The manifest has one row per analysis
+    with ``rows_written``, counted from the written result.
     """
     paths = {name: locations.input_path(name) for name in REPORT_TABLES}
     outputs = {name: locations.output_path(name) for name in ANALYSES}
@@ -74,18 +86,19 @@ def run_crash_report(
         tables["crash_units"] = tables["crash_units"].select(*UNIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         tables["crash_persons"] = tables["crash_persons"].select(*PERSON_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         shared = [tables["crash_units"], tables["crash_persons"]]
-    schemas = {}
+    results = {name: analysis(tables) for name, analysis in ANALYSES.items()}
+
+    def write(name: str) -> None:
+        results[name].write.mode("overwrite").format(result_format).option("header", "true").save(outputs[name])
+
     try:
-        for name, analysis in ANALYSES.items():
-            result = analysis(tables)
-            schemas[name] = result.schema
-            result.write.mode("overwrite").format(result_format).option("header", "true").save(outputs[name])
+        run_all({name: partial(write, name) for name in ANALYSES}, parallelism)
     finally:
         for df in shared:
             df.unpersist()
     manifest = None
     for name in ANALYSES:
-        written = spark.read.format(result_format).schema(schemas[name]).option("header", "true").load(outputs[name])
+        written = spark.read.format(result_format).schema(results[name].schema).option("header", "true").load(outputs[name])
         row = written.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("analysis"), "rows_written")
         manifest = row if manifest is None else manifest.unionByName(row)
     return manifest

@@ -32,11 +32,15 @@ def current_reports(reports: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def crash_counts_by_hour_window(reports: DataFrame) -> DataFrame:
-    """Crashes and fatal crashes per tumbling one-hour window of crash time."""
+    """Crashes and fatal crashes per tumbling one-hour window of crash time.
+
+    The current-report table has one row per crash, so plain counts are
+    distinct-crash counts.
+    """
     crashes = current_reports(reports, ["CRASH_TS", "CRASH_SEV_ID"])
     windowed = crashes.groupBy(F.window("CRASH_TS", "1 hour").alias("w")).agg(
-        F.count_distinct("CRASH_ID").alias("crashes"),
-        F.count_distinct(F.when(F.col("CRASH_SEV_ID") == L.KILLED, F.col("CRASH_ID"))).alias("fatal_crashes"),
+        F.count(F.lit(1)).alias("crashes"),
+        F.count(F.when(F.col("CRASH_SEV_ID") == L.KILLED, F.lit(1))).alias("fatal_crashes"),
     )
     return windowed.select(F.col("w.start").alias("window_start"), "crashes", "fatal_crashes")
 

@@ -11,10 +11,12 @@ same tables and counts.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.concurrent import run_all
 from crashlens.schema import KEY_COLUMNS, TABLE_NAMES
 from crashlens.sources.tables import bind_schema
 
@@ -32,7 +34,9 @@ def rejection_reason(table: str) -> Column:
     return F.when(any_null, F.concat(F.lit("missing key: "), missing))
 
 
-def crash_tables_ingest(spark: SparkSession, raw: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+def crash_tables_ingest(
+    spark: SparkSession, raw: Mapping[str, DataFrame], output_dir: str, parallelism: int = 4
+) -> DataFrame:
     """Load every raw table into ``<output_dir>/<table>`` and its rejects into the quarantine.
 
     The quarantine (``<output_dir>/_quarantine``, partitioned by table) keeps
@@ -41,17 +45,25 @@ def crash_tables_ingest(spark: SparkSession, raw: Mapping[str, DataFrame], outpu
     """
     typed = {name: bind_schema(raw[name], name) for name in TABLE_NAMES}
     out = output_dir.rstrip("/")
+    flagged = {name: typed[name].withColumn("_reason", rejection_reason(name)) for name in TABLE_NAMES}
     rejects = None
     for name in TABLE_NAMES:
-        flagged = typed[name].withColumn("_reason", rejection_reason(name))
-        flagged.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/{name}")
-        bad = flagged.where(F.col("_reason").isNotNull()).select(
+        bad = flagged[name].where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"),
             F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in typed[name].columns])).alias("row_json"),
         )
         rejects = bad if rejects is None else rejects.unionByName(bad)
-    rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/{QUARANTINE}")
+
+    def load(name: str) -> None:
+        flagged[name].where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/{name}")
+
+    def quarantine_rows() -> None:
+        rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/{QUARANTINE}")
+
+    tasks = {name: partial(load, name) for name in TABLE_NAMES}
+    tasks[QUARANTINE] = quarantine_rows
+    run_all(tasks, parallelism)
 
     quarantine = spark.read.schema(rejects.schema).parquet(f"{out}/{QUARANTINE}")
     parts = []
