@@ -2,7 +2,11 @@
 
 Used to group crashes linked through shared vehicles. Labels propagate by
 alternating minimum aggregations (entity -> smallest label of its nodes,
-node -> smallest label of its entities) until no label changes. Every step
+node -> smallest label of its entities), followed by pointer jumping (a node
+takes its label's label), until no label changes. Every label is a node of
+the same component and never grows, so the fixpoint labels each component by
+its smallest node; pointer jumping makes long chains settle in a number of
+rounds near the logarithm of their length. Every step
 is a distributed aggregation; the driver only sees the count of changed
 labels. Each round's labels are written as a reliable checkpoint (in the shared
 checkpoint folder), so lineage stays one round long and a lost executor
@@ -15,9 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    edges: DataFrame, node: str, entity: str, max_iterations: int = 100
-) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, entity: str, max_iterations: int = 100) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
 
     ``edges`` holds (node, entity) pairs; two nodes are linked when they share
@@ -30,9 +32,15 @@ def connected_components(
     for _ in range(max_iterations):
         entity_label = pairs.join(labels, "node").groupBy("entity").agg(F.min("label").alias("entity_label"))
         offered = pairs.join(entity_label, "entity").groupBy("node").agg(F.min("entity_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
+        stepped = labels.join(offered, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
+        # Pointer jumping: a node's label is itself a node of the same component, so taking that
+        # node's label (from the previous, checkpointed round) too shortens label chains fast.
+        jumped = stepped.alias("n").join(labels.alias("p"), F.col("n.label") == F.col("p.node"), "left")
+        updated = jumped.select(
+            F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label")
+        )
         updated = updated.checkpoint()
         changed = (
             updated.withColumnRenamed("label", "new_label")

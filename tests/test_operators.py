@@ -109,3 +109,11 @@ def test_salted_join_spreads_a_hot_key(spark):
             spark.conf.set(k, v)
     assert sum(r["count"] for r in per_task) == 20000
     assert len(per_task) > 1
+
+
+def test_long_chain_settles_in_logarithmic_rounds(spark):
+    n = 256
+    edges = [(i, f"link{i}") for i in range(n)] + [(i + 1, f"link{i}") for i in range(n)]
+    df = spark.createDataFrame(edges, "crash long, vin string")
+    labels = connected_components(df, "crash", "vin", max_iterations=2 * int(math.log2(n)) + 2)
+    assert {r["component"] for r in labels.collect()} == {0}
