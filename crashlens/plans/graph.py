@@ -25,3 +25,14 @@ def repeat_vehicle_crash_groups(units: DataFrame, max_iterations: int = 100) ->
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     grouped = components.join(sizes, "component").where(F.col("group_size") >= 2)
     return grouped.select("CRASH_ID", F.col("component").alias("group_id"), F.col("group_size").cast("bigint"))
+
+
+# Brute-force reference: the transitive closure of "shares a VIN", then per crash the smallest
+# reachable crash and the number of reachable crashes.
+REPEAT_VEHICLE_CRASH_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT CRASH_ID, VIN FROM crash_units WHERE CRASH_ID IS NOT NULL AND VIN IS NOT NULL),
+pairs AS (SELECT DISTINCT a.CRASH_ID AS a, b.CRASH_ID AS b FROM links a JOIN links b ON a.VIN = b.VIN),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a)
+SELECT a AS CRASH_ID, MIN(b) AS group_id, COUNT(*) AS group_size FROM reach GROUP BY a HAVING COUNT(*) >= 2
+"""

@@ -120,3 +120,25 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def _report_manifest_sql() -> str:
+    """Reference SQL for the manifest: the row count of each analysis's own reference query."""
+    queries = {
+        "male_fatality_crash_count": A.MALE_FATALITY_CRASH_COUNT_SQL,
+        "two_wheeler_count": A.TWO_WHEELER_COUNT_SQL,
+        "top_makes_fatal_no_airbag": A.TOP_MAKES_FATAL_NO_AIRBAG_SQL,
+        "licensed_hit_and_run_count": A.LICENSED_HIT_AND_RUN_COUNT_SQL,
+        "top_state_non_female": A.TOP_STATE_NON_FEMALE_SQL,
+        "makes_by_casualty_rank": A.MAKES_BY_CASUALTY_RANK_SQL,
+        "top_ethnicity_by_body_style": A.TOP_ETHNICITY_BY_BODY_STYLE_SQL,
+        "top_alcohol_zip_codes": A.TOP_ALCOHOL_ZIP_CODES_SQL,
+        "insured_severe_no_property_count": A.INSURED_SEVERE_NO_PROPERTY_COUNT_SQL,
+        "top_speeding_makes": A.TOP_SPEEDING_MAKES_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS analysis, COUNT(*) AS rows_written FROM ({sql})" for name, sql in queries.items()
+    )
+
+
+CRASH_REPORT_JOB_SQL = _report_manifest_sql()
