@@ -21,7 +21,7 @@ from crashlens.plans import report as Report
 from crashlens.plans import risk_model as Risk
 from crashlens.plans import timeline as Time
 from crashlens.schema import TABLE_NAMES
-from crashlens.session import job_output_dir, shared_root
+from crashlens.session import job_output_dir
 from crashlens.sources import ingest as Ingest
 from crashlens.sources.tables import Locations, read_table, read_tables, table_path
 from crashlens.streaming import fatalities as StreamFatalities
@@ -323,7 +323,6 @@ def approx_distinct_vins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_vehicle_crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes linked through shared VINs, grouped by connected component."""
-    shared_root(spark)
     (units,) = _read(spark, data_dir, "crash_units")
     return Graph.repeat_vehicle_crash_groups(units)
 

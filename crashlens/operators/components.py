@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.session import shared_root
+
 
 def connected_components(edges: DataFrame, node: str, entity: str, max_iterations: int = 100) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
@@ -27,6 +29,7 @@ def connected_components(edges: DataFrame, node: str, entity: str, max_iteration
     that appears in ``edges``. Raises if labels have not settled after
     ``max_iterations`` rounds.
     """
+    shared_root(edges.sparkSession)
     pairs = edges.select(F.col(node).alias("node"), F.col(entity).alias("entity")).distinct().checkpoint()
     labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):

@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
-# (runtime coalescing and skew-join splitting) and Arrow transfer.
+# (runtime coalescing and skew-join splitting), Arrow transfer, and streaming
+# state kept in RocksDB (off-heap, spills to local disk, checkpointed).
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 OUTPUT_DIR_CONF = "crashlens.output.dir"

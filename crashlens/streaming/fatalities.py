@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from crashlens.functions import labels as L
 from crashlens.schema import CRASH_PERSONS
-from crashlens.streaming.upsert import read_target, stream_folders, upsert_by_key, with_bucket
+from crashlens.streaming.upsert import crash_range_of, read_target, stream_folders, upsert_by_key, with_bucket
 
 TOTALS = T.StructType(
     [
@@ -45,7 +45,7 @@ def male_fatality_crashes_stream(
     more_than: int = 2,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
+    crash_id_width: int = 100_000,
 ) -> DataFrame:
     """Apply every person record available at ``source``; return crashes whose total exceeds ``more_than``."""
     folders = stream_folders(base)
@@ -55,7 +55,8 @@ def male_fatality_crashes_stream(
     totals = killed_males.groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").cast("bigint").alias("total_male_deaths"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.withColumn("_batch", F.lit(batch_id).cast("long")), folders["target"], ["CRASH_ID"], "_batch", buckets)
+        versioned = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        upsert_by_key(versioned, folders["target"], ["CRASH_ID"], "_batch", crash_range_of(crash_id_width))
 
     query = (
         totals.writeStream.outputMode("update")

@@ -54,7 +54,11 @@ def daily_counts(crash_days: DataFrame) -> DataFrame:
 
 
 def crash_reports_stream_daily(
-    spark: SparkSession, source: str, base: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None, buckets: int = 64
+    spark: SparkSession,
+    source: str,
+    base: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply every report available at ``source``; return per-date crash and fatal-crash counts.
 
@@ -79,7 +83,8 @@ def crash_reports_stream_daily(
             (F.col("CRASH_SEV_ID") == L.KILLED).alias("fatal"),
         )
         days = days.withColumn("fatal", F.coalesce(F.col("fatal"), F.lit(False)))
-        upsert_by_key(days, folders["target"], ["crash_date", "CRASH_ID"], "fatal", buckets)
+        month = (F.year("crash_date") * 100 + F.month("crash_date")).cast("long")
+        upsert_by_key(days, folders["target"], ["crash_date", "CRASH_ID"], "fatal", month)
 
     run_available(reports_stream(spark, source, file_pattern, max_files_per_trigger), apply, folders["checkpoint"])
     crash_days = read_target(spark, folders["target"], with_bucket(CRASH_DAYS)).where(F.col("CRASH_ID").isNotNull())
