@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions import labels as L
-from crashlens.operators import count_per_key_with_nulls, latest_per_key
+from crashlens.operators import count_per_key_with_nulls, latest_per_key, top_k_with_ties
 from crashlens.schema import PERSON_KEY, TABLE_NAMES, UNIT_KEY, schema_of
 
 KEY = list(UNIT_KEY)
@@ -320,8 +320,6 @@ UNITS_WHERE_EXPRESSION_SQL = "SELECT * FROM crash_units WHERE VEH_HNR_FL = 'Y' A
 
 def top_values_by_column(units: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent values (NULL included, ties kept) of the label columns the analyses rank on."""
-    from crashlens.operators import top_k_with_ties
-
     def stacked(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
         entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
         return df.select(F.explode(F.array(*entries)).alias("e")).select(F.lit(table).alias("table_name"), "e.*")
@@ -350,8 +348,6 @@ TOP_VALUES_BY_COLUMN_SQL = "\nUNION ALL\n".join(
 
 def top_makes_per_state(units: DataFrame, k: int = 3) -> DataFrame:
     """Per licence state, the makes with rank at most ``k`` by current units (ties kept)."""
-    from crashlens.operators import top_k_with_ties
-
     current = crash_units_current(units.select(*KEY, "REPORTED_AT", "VEH_LIC_STATE_ID", "VEH_MAKE_ID"))
     counts = (
         current.where(F.col("VEH_MAKE_ID").isNotNull())
