@@ -18,6 +18,7 @@ from crashlens.plans import facts as Facts
 from crashlens.plans import graph as Graph
 from crashlens.plans import quality as Q
 from crashlens.plans import report as Report
+from crashlens.plans import risk_factors as RiskFactors
 from crashlens.plans import risk_model as Risk
 from crashlens.plans import timeline as Time
 from crashlens.schema import TABLE_NAMES
@@ -388,3 +389,18 @@ def male_fatality_crashes_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Stream crash_persons into the male-fatality crash table; return it."""
     base = job_output_dir(spark, "male_fatality_crashes_stream", data_dir)
     return StreamFatalities.male_fatality_crashes_stream(spark, data_dir, base, file_pattern="crash_persons.parquet")
+
+
+# --- outcome breakdowns ------------------------------------------------------------------------------
+
+
+def fatal_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, fatal crashes and fatal share per weather condition."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return RiskFactors.fatal_share_by_weather(reports)
+
+
+def speeding_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers, drivers cited for speeding and their share per ten-year age band."""
+    persons, charges = _read(spark, data_dir, "crash_persons", "unit_charges")
+    return RiskFactors.speeding_rate_by_age_band(persons, charges)
