@@ -103,7 +103,7 @@ def column_quality_profile(spark: SparkSession, tables: Mapping[str, DataFrame])
         [(t, f.name) for t in TABLE_NAMES for f in schema_of(t).fields],
         "table_name string, column_name string",
     )
-    joined = F.broadcast(catalog).join(profile, ["table_name", "column_name"], "left")
+    joined = catalog.join(profile, ["table_name", "column_name"], "left")
     counts = ["rows", "null_count", "na_count", "padded_count", "distinct_count"]
     return joined.select(
         "table_name", "column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]

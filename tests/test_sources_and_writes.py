@@ -36,6 +36,25 @@ def test_typed_csv_binds_by_name_and_keeps_zip_text(spark, tmp_path):
     assert inferred["DRVR_ZIP"] == 2134
 
 
+def test_typed_csv_keeps_doubled_quotes_in_one_field(spark, tmp_path):
+    # The charge text is made up for the test.
+    text = 'CRASH_ID,UNIT_NBR,PRSN_NBR,CHARGE,CITATION_NBR\n1,1,1,"say ""x"", y",C1\n'
+    path = _write(tmp_path / "charges.csv", text)
+    row = read_typed_csv(spark, path, "unit_charges").collect()[0]
+    assert row["CHARGE"] == 'say "x", y' and row["CITATION_NBR"] == "C1"
+
+
+def test_report_job_writes_csv_results(spark, sf0001, tmp_path):
+    from crashlens.plans.report import run_crash_report
+
+    location_map = {"test": {"input_dir": sf0001, "output_dir": str(tmp_path / "results")}}
+    manifest = {r["analysis"]: r["rows_written"] for r in run_crash_report(spark, Locations.resolve(location_map, "test"), result_format="csv").collect()}
+    parquet = {r["analysis"]: r["rows_written"] for r in jobs.crash_report_job(spark, sf0001).collect()}
+    assert manifest == parquet
+    header = open(next((tmp_path / "results" / "two_wheeler_count").glob("part-*.csv")), encoding="utf-8").readline()
+    assert header.strip() == "vehicle_count"
+
+
 def test_missing_column_fails_before_reading(spark, tmp_path):
     path = _write(tmp_path / "damages.csv", "CRASH_ID\n1\n")
     with pytest.raises(ValueError, match="DAMAGED_PROPERTY"):
