@@ -55,14 +55,16 @@ FROM ({_CURRENT_REPORTS_SQL}) GROUP BY 1
 def rolling_7day_killed(reports: DataFrame, persons: DataFrame, days: int = 7) -> DataFrame:
     """Killed persons per crash date and over the trailing ``days`` days, every date included.
 
-    Each day's count is sent to itself and the following ``days - 1`` days
+    Killed persons are counted per crash before meeting the crash dates, so
+    a crash with very many victims is one row in that join. Each day's count
+    is sent to itself and the following ``days - 1`` days
     and summed there, so the trailing sum is an aggregation rather than an
     ordered window over one partition. The calendar spans the earliest to the
     latest date of any reported crash.
     """
     dated = current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", F.to_date("CRASH_TS").alias("crash_date"))
-    killed = killed_person_keys(persons).join(dated, "CRASH_ID", "inner")
-    per_day = killed.groupBy("crash_date").agg(F.count(F.lit(1)).alias("killed_day"))
+    killed = killed_person_keys(persons).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("killed"))
+    per_day = killed.join(dated, "CRASH_ID", "inner").groupBy("crash_date").agg(F.sum("killed").alias("killed_day"))
     spread = per_day.select(
         F.explode(F.sequence(F.col("crash_date"), F.date_add("crash_date", days - 1))).alias("crash_date"),
         "killed_day",
@@ -156,16 +158,20 @@ GROUP BY 1, 2
 
 
 def alcohol_crashes_by_hour(units: DataFrame, reports: DataFrame) -> DataFrame:
-    """Alcohol-related current units and their distinct crashes per UTC hour of crash time."""
+    """Alcohol-related current units and their distinct crashes per UTC hour of crash time.
+
+    Units are counted per crash before the join with report times, so each
+    crash meets its hour once and no distinct aggregation is needed.
+    """
     key = list(UNIT_KEY)
     current = latest_per_key(
         units.select(*key, "REPORTED_AT", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"), key, "REPORTED_AT"
     )
-    alcohol = current.where(L.has_alcohol_factor()).select(*key)
+    per_crash = current.where(L.has_alcohol_factor()).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("units"))
     hours = current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", F.hour("CRASH_TS").alias("crash_hour"))
-    joined = alcohol.join(hours, "CRASH_ID", "inner")
+    joined = per_crash.join(hours, "CRASH_ID", "inner")
     return joined.groupBy("crash_hour").agg(
-        F.count(F.lit(1)).alias("alcohol_units"), F.count_distinct("CRASH_ID").alias("alcohol_crashes")
+        F.sum("units").cast("bigint").alias("alcohol_units"), F.count(F.lit(1)).alias("alcohol_crashes")
     )
 
 
