@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from crashlens.functions import labels as L
 from crashlens.operators import count_per_key_with_nulls, latest_per_key, top_k_with_ties
+from crashlens.operators.joins import join_null_safe
 from crashlens.schema import PERSON_KEY, TABLE_NAMES, UNIT_KEY, schema_of
 
 KEY = list(UNIT_KEY)
@@ -169,12 +170,15 @@ HAVING SUM(n) >= 2
 def orphan_person_keys(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Person keys whose (CRASH_ID, UNIT_NBR) has no crash_units row, with their row counts.
 
-    Person rows are reduced to one row per person key before the anti join,
-    so a crash holding many person rows does not weigh on one task.
+    The unit keys of persons are checked against crash_units first, one row
+    per unit key, which gives the (usually small) set of orphaned units; the
+    per-person counts are then semi-joined to that set. Neither join sees the
+    many person rows of a heavily populated unit as one group. NULL keys never
+    match a unit, so they are orphans.
     """
     per_person = persons.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("row_count"))
-    unit_keys = units.select(*KEY)
-    return per_person.join(unit_keys, KEY, "left_anti")
+    orphan_units = persons.select(*KEY).distinct().join(units.select(*KEY), KEY, "left_anti")
+    return join_null_safe(per_person, orphan_units, KEY, "left_semi")
 
 
 ORPHAN_PERSON_KEYS_SQL = """

@@ -57,8 +57,9 @@ def test_death_count_mismatch_uses_current_units_and_distinct_persons(spark):
 
 def test_orphans_and_missing_property(spark):
     units = frame(spark, "crash_units", [unit(1, 1), unit(2, 1), unit(3, 1)])
-    persons = frame(spark, "crash_persons", [person(1, 1, 1), person(1, 2, 1), person(1, 2, 1)])
-    assert [tuple(r) for r in quality.orphan_person_keys(persons, units).collect()] == [(1, 2, 1, 2)]
+    persons = frame(spark, "crash_persons", [person(1, 1, 1), person(1, 2, 1), person(1, 2, 1), person(None, 1, 1)])
+    got = sorted((tuple(r) for r in quality.orphan_person_keys(persons, units).collect()), key=str)
+    assert got == [(1, 2, 1, 2), (None, 1, 1, 1)]
     damages = frame(
         spark,
         "crash_damages",
