@@ -33,6 +33,25 @@ RECOMMENDED_CONF: dict[str, str] = {
 OUTPUT_DIR_CONF = "crashlens.output.dir"
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes``.
+
+    Scans split files into ``target_partition_bytes`` pieces; the initial
+    shuffle width gives every reducer about that much of the input, and
+    adaptive execution then merges small shuffle partitions and splits skewed
+    ones at run time. A 100 TB input gives about 400,000 initial shuffle
+    partitions, coalesced to what the data needs after each stage.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(
     app_name: str = "crashlens",
     master: str | None = None,
