@@ -117,3 +117,15 @@ def test_long_chain_settles_in_logarithmic_rounds(spark):
     df = spark.createDataFrame(edges, "crash long, vin string")
     labels = connected_components(df, "crash", "vin", max_iterations=2 * int(math.log2(n)) + 2)
     assert {r["component"] for r in labels.collect()} == {0}
+
+
+def test_person_unit_facts_with_split_hot_keys_equal_plain_join(spark, sf001):
+    from crashlens.plans.facts import person_unit_facts
+    from crashlens.sources.tables import read_table
+
+    persons, units = read_table(spark, sf001, "crash_persons"), read_table(spark, sf001, "crash_units")
+    salted = person_unit_facts(persons, units, hot_share=0.001, target_rows_per_split=50)
+    plain = persons.join(units.select("CRASH_ID", "UNIT_NBR", "REPORTED_AT", F.col("DEATH_CNT").alias("UNIT_DEATH_CNT")), ["CRASH_ID", "UNIT_NBR"])
+    key = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "REPORTED_AT", "UNIT_DEATH_CNT"]
+    assert salted.groupBy(*key).count().exceptAll(plain.groupBy(*key).count()).count() == 0
+    assert salted.count() == plain.count()
