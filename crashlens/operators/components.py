@@ -18,23 +18,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import hot_keys, salted_inner_join
 from crashlens.session import shared_root
 
 
-def connected_components(edges: DataFrame, node: str, entity: str, max_iterations: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, node: str, entity: str, max_iterations: int = 100, hot_share: float = 0.001
+) -> DataFrame:
     """Label each ``node`` with the smallest node of its component.
 
     ``edges`` holds (node, entity) pairs; two nodes are linked when they share
     an entity, and links chain. Returns (node, component) for every node
     that appears in ``edges``. Raises if labels have not settled after
-    ``max_iterations`` rounds.
+    ``max_iterations`` rounds. Entities on at least ``hot_share`` of all
+    edges (a vehicle in a large share of crashes, say) are found once and
+    their edges salted over several tasks in every round.
     """
     shared_root(edges.sparkSession)
     pairs = edges.select(F.col(node).alias("node"), F.col(entity).alias("entity")).distinct().checkpoint()
+    hot = hot_keys(pairs, ["entity"], hot_share, 1000)
     labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):
         entity_label = pairs.join(labels, "node").groupBy("entity").agg(F.min("label").alias("entity_label"))
-        offered = pairs.join(entity_label, "entity").groupBy("node").agg(F.min("entity_label").alias("offer"))
+        offered = (
+            salted_inner_join(pairs, entity_label, ["entity"], hot=hot)
+            .groupBy("node")
+            .agg(F.min("entity_label").alias("offer"))
+        )
         stepped = labels.join(offered, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )

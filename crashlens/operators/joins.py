@@ -62,6 +62,7 @@ def salted_inner_join(
     min_rows: int = 1000,
     target_rows_per_split: int = 100_000,
     max_splits: int = 512,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` that spreads heavily skewed keys over many tasks.
 
@@ -71,9 +72,12 @@ def salted_inner_join(
     ``small`` are repeated once per salt value. Other keys join with salt 0.
     Every pair is produced exactly once, and no task receives more than about
     ``target_rows_per_split`` rows of a hot key. NULL keys never match.
+    A ``hot`` list from an earlier ``hot_keys`` call on the same ``big``
+    side can be passed to reuse it across repeated joins.
     """
     key_list = list(keys)
-    hot = hot_keys(big, key_list, share, min_rows)
+    if hot is None:
+        hot = hot_keys(big, key_list, share, min_rows)
     splits = F.least(F.lit(max_splits), F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_split))))
     hot = F.broadcast(hot.withColumn("_splits", splits.cast("int")).drop("_rows"))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])

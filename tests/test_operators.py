@@ -129,3 +129,10 @@ def test_person_unit_facts_with_split_hot_keys_equal_plain_join(spark, sf001):
     key = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "REPORTED_AT", "UNIT_DEATH_CNT"]
     assert salted.groupBy(*key).count().exceptAll(plain.groupBy(*key).count()).count() == 0
     assert salted.count() == plain.count()
+
+
+def test_components_with_a_hot_entity(spark):
+    edges = [(i, "hot") for i in range(1, 3000)] + [(5000, "x"), (5001, "x"), (6000, "y")]
+    df = spark.createDataFrame(edges, "crash long, vin string")
+    got = {r["crash"]: r["component"] for r in connected_components(df, "crash", "vin", hot_share=0.01).collect()}
+    assert got == _union_find(edges)
