@@ -62,24 +62,27 @@ def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parqu
 _STORED_SCHEMAS: dict[tuple[str, str, str], T.StructType] = {}
 
 
-def read_table_at(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table_at(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Lazy, typed scan of ``table`` stored at an explicit ``path``.
 
     The stored schema is read once per Spark application and path (a small
     metadata job); the check for missing columns runs on that first open.
     """
+    opts = dict(options or {})
     if fmt == "csv":
-        return read_typed_csv(spark, path, table)
+        return read_typed_csv(spark, path, table, **opts)
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {SUPPORTED_FORMATS}")
     cache_key = (spark.sparkContext.applicationId, fmt, path)
     stored = _STORED_SCHEMAS.get(cache_key)
     if stored is None:
-        raw = spark.read.format(fmt).load(path)
+        raw = spark.read.format(fmt).options(**opts).load(path)
         typed = bind_schema(raw, table)
         _STORED_SCHEMAS[cache_key] = raw.schema
         return typed
-    return bind_schema(spark.read.format(fmt).schema(stored).load(path), table)
+    return bind_schema(spark.read.format(fmt).options(**opts).schema(stored).load(path), table)
 
 
 def read_tables(
@@ -145,7 +148,8 @@ class Locations:
     """Where one environment keeps its input tables and writes its results.
 
     A location map is a mapping ``environment -> settings`` with the keys
-    ``input_dir``, ``output_dir``, optionally ``format`` and optionally
+    ``input_dir``, ``output_dir``, optionally ``format``, optionally
+    ``options`` (reader options, such as a CSV ``nullValue``) and optionally
     ``tables`` (table name -> file or folder name below ``input_dir``)::
 
         {"prod": {"input_dir": "s3://crashes/raw", "output_dir": "s3://crashes/results",
@@ -160,6 +164,7 @@ class Locations:
     output_dir: str
     fmt: str = "parquet"
     table_files: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def resolve(cls, location_map: Mapping[str, Mapping[str, object]], env: str) -> Locations:
@@ -176,7 +181,8 @@ class Locations:
         files = dict(settings.get("tables", {}) or {})
         for name in files:
             schema_of(name)
-        return cls(env, str(settings["input_dir"]), str(settings["output_dir"]), fmt, files)
+        options = {str(k): str(v) for k, v in dict(settings.get("options", {}) or {}).items()}
+        return cls(env, str(settings["input_dir"]), str(settings["output_dir"]), fmt, files, options)
 
     @classmethod
     def from_json(cls, path: str, env: str) -> Locations:
@@ -192,4 +198,4 @@ class Locations:
         return f"{self.output_dir.rstrip('/')}/{result}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_table_at(spark, self.input_path(table), table, self.fmt)
+        return read_table_at(spark, self.input_path(table), table, self.fmt, self.options)

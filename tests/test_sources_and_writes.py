@@ -129,3 +129,35 @@ def test_report_job_rejects_unknown_environment(spark, sf0001):
     with pytest.raises(KeyError):
         run_crash_report(spark, Locations.resolve({"local": {"input_dir": sf0001, "output_dir": "/x"}}, "prod"))
     assert os.path.isdir(sf0001)
+
+
+def test_report_from_csv_tables_matches_parquet(spark, sf0001, tmp_path):
+    """CSV in, result tables out: the same answers as from Parquet when NULL has its own mark
+    and blanks at the edges of texts are kept."""
+    from crashlens.plans.report import ANALYSES, REPORT_TABLES, run_crash_report
+
+    csv_dir = tmp_path / "csv"
+    for name in REPORT_TABLES:
+        (
+            read_table(spark, sf0001, name)
+            .write.option("header", "true")
+            .option("nullValue", "\\N")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(str(csv_dir / name))
+        )
+    settings = {
+        "input_dir": str(csv_dir),
+        "output_dir": str(tmp_path / "out"),
+        "format": "csv",
+        "options": {"nullValue": "\\N"},
+        "tables": {name: name for name in REPORT_TABLES},
+    }
+    locations = Locations.resolve({"csv": settings}, "csv")
+    csv_tables = {name: locations.read(spark, name) for name in REPORT_TABLES}
+    parquet_tables = {name: read_table(spark, sf0001, name) for name in REPORT_TABLES}
+    for name, analysis in ANALYSES.items():
+        from_csv = sorted(map(tuple, analysis(csv_tables).collect()), key=str)
+        from_parquet = sorted(map(tuple, analysis(parquet_tables).collect()), key=str)
+        assert from_csv == from_parquet, name
+    assert run_crash_report(spark, locations).count() == 10
