@@ -1,6 +1,6 @@
 """Reusable DataFrame compositions shared by the analyses."""
 
-from crashlens.operators.counting import count_distinct_values, count_rows, rows_per_key, sum_or_zero
+from crashlens.operators.counting import count_distinct_values, count_rows, sum_or_zero
 from crashlens.operators.joins import count_per_key_with_nulls, hot_keys, salted_inner_join, semi_join_values
 from crashlens.operators.pairs import keyed_counts, pair_weights, sum_pairs
 from crashlens.operators.ranking import (
@@ -25,7 +25,6 @@ __all__ = [
     "most_frequent",
     "pair_weights",
     "rank_slice",
-    "rows_per_key",
     "salted_inner_join",
     "semi_join_values",
     "sum_or_zero",

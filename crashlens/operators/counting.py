@@ -27,8 +27,3 @@ def count_distinct_values(df: DataFrame, column: str, name: str) -> DataFrame:
         .cast("bigint")
         .alias(name)
     )
-
-
-def rows_per_key(df: DataFrame, keys: list[str] | tuple[str, ...], name: str) -> DataFrame:
-    """Rows per key combination; partial aggregation combines hot keys before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

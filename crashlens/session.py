@@ -9,12 +9,12 @@ such setting gets a fresh private folder, so tests and laptop runs work too.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
+from crashlens import __version__
+
 # Settings every job relies on: UTC calendar arithmetic, adaptive execution
 # (runtime coalescing and skew-join splitting), Arrow transfer, and streaming
 # state kept in RocksDB (off-heap, spills to local disk, checkpointed).
@@ -110,11 +110,15 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``crashlens.output.dir`` or ``<shared root>/crashlens``."""
+    """Root folder for job outputs: ``crashlens.output.dir`` or ``<shared root>/crashlens-<version>``.
+
+    The version in the default folder keeps tables and streaming checkpoints
+    written by a release with a different layout apart.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return f"{shared_root(spark)}/crashlens"
+    return f"{shared_root(spark)}/crashlens-{__version__}"
 
 
 def job_output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
@@ -128,31 +132,3 @@ def job_output_dir(spark: SparkSession, job: str, source: str | None = None) ->
     if source is not None:
         folder += "/" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return folder
-
-
-def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared root for one run's intermediate data."""
-    return f"{shared_root(spark)}/crashlens-scratch/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system so any scheme works."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))

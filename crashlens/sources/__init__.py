@@ -1,7 +1,6 @@
 """Readers for the crash tables: typed scans, location maps and ingest."""
 
 from crashlens.sources.tables import (
-    CrashTables,
     Locations,
     read_csv,
     read_table,
@@ -11,7 +10,6 @@ from crashlens.sources.tables import (
 )
 
 __all__ = [
-    "CrashTables",
     "Locations",
     "read_csv",
     "read_table",

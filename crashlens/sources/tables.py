@@ -118,31 +118,6 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, **options: str) -
     return bind_schema(reader.csv(path), table)
 
 
-def empty_table(spark: SparkSession, table: str) -> DataFrame:
-    """An empty DataFrame with the declared schema of ``table``."""
-    schema: T.StructType = schema_of(table)
-    return spark.createDataFrame([], schema)
-
-
-@dataclass(frozen=True)
-class CrashTables:
-    """The crash tables of one run, read once and shared by every analysis."""
-
-    tables: Mapping[str, DataFrame] = field(default_factory=dict)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        try:
-            return self.tables[name]
-        except KeyError:
-            raise KeyError(f"table {name!r} was not loaded") from None
-
-    @classmethod
-    def load(
-        cls, spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLE_NAMES, fmt: str = "parquet"
-    ) -> CrashTables:
-        return cls(read_tables(spark, data_dir, tables, fmt))
-
-
 @dataclass(frozen=True)
 class Locations:
     """Where one environment keeps its input tables and writes its results.
