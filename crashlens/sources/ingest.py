@@ -23,15 +23,23 @@ from crashlens.sources.tables import bind_schema
 QUARANTINE = "_quarantine"
 
 
-def rejection_reason(table: str) -> Column:
-    """NULL for a loadable row, else ``missing key: <columns>`` naming the NULL key columns."""
-    keys = KEY_COLUMNS[table]
-    missing = F.concat_ws(", ", *[F.when(F.col(k).isNull(), F.lit(k)) for k in keys])
+def missing_key(table: str) -> Column:
+    """True when any key column of ``table`` is NULL.
+
+    Written as a plain OR of NULL tests so the Parquet reader receives it
+    and skips row groups whose statistics show no NULL keys.
+    """
     any_null = None
-    for k in keys:
+    for k in KEY_COLUMNS[table]:
         test = F.col(k).isNull()
         any_null = test if any_null is None else any_null | test
-    return F.when(any_null, F.concat(F.lit("missing key: "), missing))
+    return any_null
+
+
+def rejection_reason(table: str) -> Column:
+    """NULL for a loadable row, else ``missing key: <columns>`` naming the NULL key columns."""
+    missing = F.concat_ws(", ", *[F.when(F.col(k).isNull(), F.lit(k)) for k in KEY_COLUMNS[table]])
+    return F.when(missing_key(table), F.concat(F.lit("missing key: "), missing))
 
 
 def crash_tables_ingest(
@@ -45,18 +53,17 @@ def crash_tables_ingest(
     """
     typed = {name: bind_schema(raw[name], name) for name in TABLE_NAMES}
     out = output_dir.rstrip("/")
-    flagged = {name: typed[name].withColumn("_reason", rejection_reason(name)) for name in TABLE_NAMES}
     rejects = None
     for name in TABLE_NAMES:
-        bad = flagged[name].where(F.col("_reason").isNotNull()).select(
+        bad = typed[name].where(missing_key(name)).select(
             F.lit(name).alias("table_name"),
-            F.col("_reason").alias("reason"),
+            rejection_reason(name).alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in typed[name].columns])).alias("row_json"),
         )
         rejects = bad if rejects is None else rejects.unionByName(bad)
 
     def load(name: str) -> None:
-        flagged[name].where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(f"{out}/{name}")
+        typed[name].where(~missing_key(name)).write.mode("overwrite").parquet(f"{out}/{name}")
 
     def quarantine_rows() -> None:
         rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/{QUARANTINE}")
