@@ -404,3 +404,9 @@ def speeding_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers, drivers cited for speeding and their share per ten-year age band."""
     persons, charges = _read(spark, data_dir, "crash_persons", "unit_charges")
     return RiskFactors.speeding_rate_by_age_band(persons, charges)
+
+
+def crash_severity_trend_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes, fatal and serious-injury crashes per county and crash year."""
+    (reports,) = _read(spark, data_dir, "crash_reports")
+    return RiskFactors.crash_severity_trend_by_county(reports)

@@ -64,3 +64,32 @@ SELECT age_band, COUNT(*) AS drivers, COUNT(s.CRASH_ID) AS speeding_drivers,
 FROM d LEFT JOIN s ON d.CRASH_ID = s.CRASH_ID AND d.UNIT_NBR = s.UNIT_NBR AND d.PRSN_NBR = s.PRSN_NBR
 GROUP BY age_band
 """
+
+
+# Crash severity label of a crash whose worst injury was incapacitating.
+SERIOUS_INJURY = "INCAPACITATING INJURY"
+
+
+def crash_severity_trend_by_county(reports: DataFrame) -> DataFrame:
+    """Per county and UTC crash year of the current report: crashes, fatal crashes, serious-injury
+    crashes and the share of crashes that were fatal or serious (NULL county is one group)."""
+    crashes = current_reports(reports, ["CNTY_NAME", "CRASH_TS", "CRASH_SEV_ID"])
+    severity = F.col("CRASH_SEV_ID")
+    counts = crashes.groupBy("CNTY_NAME", F.year("CRASH_TS").alias("crash_year")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.count(F.when(severity == L.KILLED, F.lit(1))).alias("fatal_crashes"),
+        F.count(F.when(severity == SERIOUS_INJURY, F.lit(1))).alias("serious_crashes"),
+    )
+    share = (F.col("fatal_crashes") + F.col("serious_crashes")) / F.col("crashes")
+    return counts.withColumn("severe_share", share.cast("double"))
+
+
+CRASH_SEVERITY_TREND_BY_COUNTY_SQL = """
+SELECT CNTY_NAME, CAST(year(CRASH_TS) AS INTEGER) AS crash_year, COUNT(*) AS crashes,
+       COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'KILLED') AS fatal_crashes,
+       COUNT(*) FILTER (WHERE CRASH_SEV_ID = 'INCAPACITATING INJURY') AS serious_crashes,
+       CAST(COUNT(*) FILTER (WHERE CRASH_SEV_ID IN ('KILLED', 'INCAPACITATING INJURY')) AS DOUBLE) / COUNT(*) AS severe_share
+FROM (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY CRASH_ID ORDER BY RPT_VERSION DESC) AS rn
+                     FROM crash_reports) WHERE rn = 1)
+GROUP BY 1, 2
+"""
