@@ -1,7 +1,9 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m crashlens top_speeding_makes s3://crashes/raw --output s3://crashes/results/top_speeding_makes
     python -m crashlens --list
+    python -m crashlens top_speeding_makes /data/crashes
+    spark-submit --py-files crashlens.zip crashlens/__main__.py top_speeding_makes s3://crashes/raw \\
+        --output s3://crashes/results/top_speeding_makes
 
 Without ``--output`` the first rows are printed instead.
 """

@@ -9,7 +9,7 @@ concurrent Spark jobs. Results are written in full with
 overwrite, so a rerun replaces the previous results, and any failing analysis
 fails the job.
 
-Run with ``spark-submit -m crashlens.plans.report --locations map.json --env prod``
+Run with ``spark-submit --py-files crashlens.zip crashlens/plans/report.py --locations map.json --env prod``
 or call ``run_crash_report``.
 """
 
