@@ -103,10 +103,8 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a shared folder (for example on HDFS or "
             "object storage) so checkpoints and outputs survive executor loss"
         )
-    folder = tempfile.mkdtemp(prefix="crashlens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
