@@ -23,6 +23,7 @@ EXACT_BITS = 32
 LIKENESS_LANES = 64
 LIKENESS_BITS = 16
 N_QUANTILES = 128
+MAX_PARTS = 8192
 
 
 def _lanes(paragraph: Column) -> Column:
@@ -89,7 +90,7 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", row
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     steps = [i / N_QUANTILES for i in range(1, N_QUANTILES)]
     total, low, high, cuts = rows.agg(F.count("*"), F.min("key"), F.max("key"), F.percentile_approx("key", steps)).first()
-    parts = max(4, -(-total // (N_QUANTILES * rows_per_range)))
+    parts = min(MAX_PARTS, max(4, -(-total // (N_QUANTILES * rows_per_range))))
     rows = rows.withColumn("range", _range_of(F.col("key"), sorted({low or 0, *(cuts or []), (high or 0) + 1}), parts))
 
     first = rows.groupBy("range").agg(F.min("key").alias("first"))
@@ -97,6 +98,8 @@ def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", row
     anyone = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = first.select(F.lag("range", 1).over(around).alias("before"), F.max("range").over(anyone).alias("last"), "range")
     heads = heads.select("range", F.coalesce("before", "last").alias("into")).join(first, "range")
+    # One small row for each range, so a million rows at most.
+    heads = F.broadcast(heads)
     guests = rows.join(heads, (rows["range"] == heads["range"]) & rows["key"].eqNullSafe(heads["first"]))
     guests = guests.select("key", "text", F.col("into").alias("range"), F.lit(True).alias("guest"))
     following = Window.partitionBy("range").orderBy("guest", "key", "text")
