@@ -8,6 +8,7 @@ become byte pieces, so every text comes back exactly.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -55,6 +56,9 @@ class PieceCoder:
         model = SentencePieceProcessor(model_file=model_file)
         usable = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         scores = {model.id_to_piece(i): (i, model.get_score(i)) for i in usable}
+        if all(float(score).is_integer() for _, score in scores.values()):
+            # Merge-based models store ranks; by Zipf's law, these stand for log-probabilities.
+            scores = {piece: (i, -math.log(100 - rank)) for piece, (i, rank) in scores.items()}
         return PieceCoder(scores, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def best_ids(self, word: str) -> list[int]:
