@@ -14,7 +14,7 @@ import argparse
 import inspect
 
 from crashlens import jobs
-from crashlens.session import build_session
+from crashlens.session import build_session, sizing_conf
 
 
 def available_jobs() -> dict[str, object]:
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="folder to write the result to (Parquet, replaced if present)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--input-bytes", type=int, help="size of the input, to set partition sizes for a large one")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         for name in sorted(registry):
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.data_dir:
         parser.error("data_dir is required")
-    spark = build_session(f"crashlens-{args.job}")
+    spark = build_session(f"crashlens-{args.job}", extra_conf=sizing_conf(args.input_bytes) if args.input_bytes else None)
     result = registry[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

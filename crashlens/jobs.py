@@ -373,22 +373,27 @@ def crash_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams -------------------------------------------------------------------------------------
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """Location of a table as a pattern: a stream reads a folder of files or a single file only by such a path."""
+    return table_path(data_dir, table)[:-1] + "[t]"
+
+
 def crash_units_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream crash_units into the current units table; return the table."""
     base = job_output_dir(spark, "crash_units_stream_upsert", data_dir)
-    return StreamUnits.crash_units_stream_upsert(spark, data_dir, base, file_pattern="crash_units.parquet")
+    return StreamUnits.crash_units_stream_upsert(spark, _stream_path(data_dir, "crash_units"), base)
 
 
 def crash_reports_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream crash_reports into daily crash counts, late reports set aside; return the counts."""
     base = job_output_dir(spark, "crash_reports_stream_daily", data_dir)
-    return StreamReports.crash_reports_stream_daily(spark, data_dir, base, file_pattern="crash_reports.parquet")
+    return StreamReports.crash_reports_stream_daily(spark, _stream_path(data_dir, "crash_reports"), base)
 
 
 def male_fatality_crashes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream crash_persons into the male-fatality crash table; return it."""
     base = job_output_dir(spark, "male_fatality_crashes_stream", data_dir)
-    return StreamFatalities.male_fatality_crashes_stream(spark, data_dir, base, file_pattern="crash_persons.parquet")
+    return StreamFatalities.male_fatality_crashes_stream(spark, _stream_path(data_dir, "crash_persons"), base)
 
 
 # --- outcome breakdowns ------------------------------------------------------------------------------

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def semi_join_values(df: DataFrame, values: DataFrame, column: str, max_rows: int) -> DataFrame:
+def semi_join_values(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Keep rows of ``df`` whose ``column`` is a non-NULL member of ``values[column]``.
 
-    ``values`` must hold at most ``max_rows`` rows by construction (a top-N
-    result, for example); only then is it broadcast. An empty set keeps nothing.
+    ``values`` must be small by construction (a top-N result, for example),
+    because it is broadcast. An empty set keeps nothing.
     """
-    members = values.select(column).where(F.col(column).isNotNull()).limit(max_rows)
+    members = values.select(column).where(F.col(column).isNotNull())
     return df.join(F.broadcast(members), column, "left_semi")
 
 
@@ -61,7 +61,6 @@ def salted_inner_join(
     share: float = 0.001,
     min_rows: int = 1000,
     target_rows_per_split: int = 100_000,
-    max_splits: int = 512,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` that spreads heavily skewed keys over many tasks.
@@ -78,7 +77,7 @@ def salted_inner_join(
     key_list = list(keys)
     if hot is None:
         hot = hot_keys(big, key_list, share, min_rows)
-    splits = F.least(F.lit(max_splits), F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_split))))
+    splits = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_split)))
     hot = F.broadcast(hot.withColumn("_splits", splits.cast("int")).drop("_rows"))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (

@@ -321,7 +321,7 @@ def eligible_units(
     """
     colors = top_unit_colors(units, n_colors)
     states = top_speeding_states(charges, units, n_states)
-    return semi_join_values(semi_join_values(units, colors, "VEH_COLOR_ID", n_colors), states, "VEH_LIC_STATE_ID", n_states)
+    return semi_join_values(semi_join_values(units, colors, "VEH_COLOR_ID"), states, "VEH_LIC_STATE_ID")
 
 
 def eligible_unit_count(charges: DataFrame, units: DataFrame, n_colors: int = 10, n_states: int = 25) -> DataFrame:

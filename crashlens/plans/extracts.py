@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.concurrent import run_all
+from crashlens.parallel import run_all
 from crashlens.schema import TABLE_NAMES
 
 

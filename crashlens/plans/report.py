@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
-from crashlens.concurrent import run_all
+from crashlens.parallel import run_all
 from crashlens.sources.tables import Locations
 
 REPORT_TABLES = ("crash_units", "crash_persons", "unit_charges", "unit_endorsements", "unit_restrictions", "crash_damages")

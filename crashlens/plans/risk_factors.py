@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.utc import utc_date
 from crashlens.functions import labels as L
 from crashlens.plans.timeline import current_reports
 from crashlens.schema import PERSON_KEY
@@ -75,7 +76,7 @@ def crash_severity_trend_by_county(reports: DataFrame) -> DataFrame:
     crashes and the share of crashes that were fatal or serious (NULL county is one group)."""
     crashes = current_reports(reports, ["CNTY_NAME", "CRASH_TS", "CRASH_SEV_ID"])
     severity = F.col("CRASH_SEV_ID")
-    counts = crashes.groupBy("CNTY_NAME", F.year("CRASH_TS").alias("crash_year")).agg(
+    counts = crashes.groupBy("CNTY_NAME", F.year(utc_date("CRASH_TS")).alias("crash_year")).agg(
         F.count(F.lit(1)).alias("crashes"),
         F.count(F.when(severity == L.KILLED, F.lit(1))).alias("fatal_crashes"),
         F.count(F.when(severity == SERIOUS_INJURY, F.lit(1))).alias("serious_crashes"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.utc import utc_date, utc_hour
 from crashlens.functions import labels as L
 from crashlens.operators import latest_per_key
 from crashlens.operators.joins import join_null_safe
@@ -62,7 +63,7 @@ def rolling_7day_killed(reports: DataFrame, persons: DataFrame, days: int = 7) -
     ordered window over one partition. The calendar spans the earliest to the
     latest date of any reported crash.
     """
-    dated = current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", F.to_date("CRASH_TS").alias("crash_date"))
+    dated = current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", utc_date("CRASH_TS").alias("crash_date"))
     killed = killed_person_keys(persons).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("killed"))
     per_day = killed.join(dated, "CRASH_ID", "inner").groupBy("crash_date").agg(F.sum("killed").alias("killed_day"))
     spread = per_day.select(
@@ -138,7 +139,7 @@ FROM ({_FIRST_DELAYS_SQL}) GROUP BY CNTY_NAME
 def fatal_crashes_by_county_month(reports: DataFrame, persons: DataFrame) -> DataFrame:
     """Fatal crashes and distinct killed persons per county and UTC crash month."""
     crashes = current_reports(reports, ["CNTY_NAME", "CRASH_TS"]).select(
-        "CRASH_ID", "CNTY_NAME", F.trunc(F.to_date("CRASH_TS"), "month").alias("crash_month")
+        "CRASH_ID", "CNTY_NAME", F.trunc(utc_date("CRASH_TS"), "month").alias("crash_month")
     )
     killed = killed_person_keys(persons).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("killed"))
     joined = crashes.join(killed, "CRASH_ID", "inner")
@@ -168,7 +169,7 @@ def alcohol_crashes_by_hour(units: DataFrame, reports: DataFrame) -> DataFrame:
         units.select(*key, "REPORTED_AT", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"), key, "REPORTED_AT"
     )
     per_crash = current.where(L.has_alcohol_factor()).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("units"))
-    hours = current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", F.hour("CRASH_TS").alias("crash_hour"))
+    hours = current_reports(reports, ["CRASH_TS"]).select("CRASH_ID", utc_hour("CRASH_TS").alias("crash_hour"))
     joined = per_crash.join(hours, "CRASH_ID", "inner")
     return joined.groupBy("crash_hour").agg(
         F.sum("units").cast("bigint").alias("alcohol_units"), F.count(F.lit(1)).alias("alcohol_crashes")

@@ -34,18 +34,15 @@ OUTPUT_DIR_CONF = "crashlens.output.dir"
 
 
 def sizing_conf(
-    input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024, max_shuffle_partitions: int = 50_000
+    input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024
 ) -> dict[str, str]:
     """Partition settings for an input of ``input_bytes``.
 
     Scans split files into ``target_partition_bytes`` pieces. The initial
-    shuffle width gives every reducer about that much of the input, capped at
-    ``max_shuffle_partitions`` because shuffle blocks grow with map tasks
-    times reducers and the jobs shuffle far less than they scan (columns are
-    pruned and aggregates combined on the map side). Adaptive execution then
-    merges small shuffle partitions and splits skewed ones at run time.
+    shuffle width gives every reducer about that much of the input. Adaptive
+    execution then merges small shuffle partitions and splits skewed ones at run time.
     """
-    partitions = min(max_shuffle_partitions, max(200, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -57,32 +57,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str, fmt: str = "parqu
     return read_table_at(spark, table_path(data_dir, table, fmt), table, fmt)
 
 
-# Stored schema per (application, format, path), inferred on the first open in
-# an application. Later opens pass it to the reader and skip the footer scan.
-_STORED_SCHEMAS: dict[tuple[str, str, str], T.StructType] = {}
-
-
 def read_table_at(
     spark: SparkSession, path: str, table: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Lazy, typed scan of ``table`` stored at an explicit ``path``.
 
-    The stored schema is read once per Spark application and path (a small
-    metadata job); the check for missing columns runs on that first open.
+    The stored schema is read, and checked for missing columns, on every call.
     """
     opts = dict(options or {})
     if fmt == "csv":
         return read_typed_csv(spark, path, table, **opts)
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {SUPPORTED_FORMATS}")
-    cache_key = (spark.sparkContext.applicationId, fmt, path)
-    stored = _STORED_SCHEMAS.get(cache_key)
-    if stored is None:
-        raw = spark.read.format(fmt).options(**opts).load(path)
-        typed = bind_schema(raw, table)
-        _STORED_SCHEMAS[cache_key] = raw.schema
-        return typed
-    return bind_schema(spark.read.format(fmt).options(**opts).schema(stored).load(path), table)
+    return bind_schema(spark.read.format(fmt).options(**opts).load(path), table)
 
 
 def read_tables(

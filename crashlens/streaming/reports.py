@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.functions.utc import utc_date
 from crashlens.functions import labels as L
 from crashlens.schema import CRASH_REPORTS
 from crashlens.streaming.upsert import read_target, run_available, stream_folders, upsert_by_key, with_bucket
@@ -78,7 +79,7 @@ def crash_reports_stream_daily(
             .parquet(folders["side"])
         )
         days = batch.where(~late).select(
-            F.to_date("CRASH_TS").alias("crash_date"),
+            utc_date("CRASH_TS").alias("crash_date"),
             "CRASH_ID",
             (F.col("CRASH_SEV_ID") == L.KILLED).alias("fatal"),
         )
