@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,8 +92,11 @@ class Vocabulary(NamedTuple):
 
 
 def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Gather the ``FREQUENT_WORDS`` most frequent words and the mass of each class over all words."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    """Gather the most frequent words, ``FREQUENT_WORDS`` at most, and the mass of each class over all words."""
+    so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", so_far)
+    least = sizes.where(F.col("so_far") <= FREQUENT_WORDS).agg(F.min("n")).first()[0]
+    top = counts.where(F.col("n") >= F.lit(least)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     classes = np.minimum(np.arange(len(top)), OWN_CLASSES)
     mass = np.ones(END_CLASSES)
     for r in counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("mass")).collect():
