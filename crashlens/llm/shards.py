@@ -2,7 +2,9 @@
 
 The rows of each source are shuffled by a seeded hash and ranked. A row's rank divided by
 the size of its source says how far into the source it comes; ordering all rows by that
-fraction spreads every source evenly, so equal cuts of the order match the mixture.
+fraction spreads every source evenly, so equal cuts of the order match the mixture. Each
+source starts at an offset of its own below one rank, so that many small sources don't
+gather at the same fraction.
 
 No source and no stretch of the order is ever sorted in one task: ranks are counted in
 buckets, and a bucket's first rank is the number of rows in the buckets before it.
@@ -49,9 +51,10 @@ def interleave(docs: DataFrame, key: str, source: str, n_shards: int, seed: int
     total = rows.count()
     n_buckets = max(1024, -(-total // ROWS_PER_BUCKET))
     rows = rows.withColumn("bucket", F.pmod(F.shiftright("shuffled", 20), F.lit(n_buckets)))
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 20)) / (1 << 20)
     ranked = materialize(
         _numbered(rows, ["source"], "bucket", ["shuffled", "tie"]).select(
-            "row", "source", F.col("place").alias("rank"), ((F.col("place") + 0.5) / F.col("size")).alias("fraction")
+            "row", "source", F.col("place").alias("rank"), ((F.col("place") + offset) / F.col("size")).alias("fraction")
         )
     )
     ranked = ranked.withColumn("bucket", F.floor(F.col("fraction") * n_buckets))
