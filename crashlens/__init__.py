@@ -19,4 +19,4 @@ Layout:
 - ``jobs``: one runnable function per job taking ``(spark, data_dir)``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

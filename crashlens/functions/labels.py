@@ -115,7 +115,7 @@ def clean_zip(zip_code: str | Column = "DRVR_ZIP") -> Column:
     """
     trimmed = F.regexp_replace(_col(zip_code), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
     return (
-        F.when(trimmed.rlike(r"^[0-9]{5}$"), trimmed)
-        .when(trimmed.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(trimmed, 1, 5))
+        F.when(trimmed.rlike(r"^[0-9]{5}\z"), trimmed)
+        .when(trimmed.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.substring(trimmed, 1, 5))
         .otherwise(F.lit(None).cast("string"))
     )

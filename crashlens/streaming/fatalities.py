@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from crashlens.functions import labels as L
 from crashlens.schema import CRASH_PERSONS
-from crashlens.streaming.upsert import crash_range_of, read_target, stream_folders, upsert_by_key, with_bucket
+from crashlens.streaming.upsert import read_current, stream_folders, upsert_by_key
 
 TOTALS = T.StructType(
     [
@@ -45,7 +45,6 @@ def male_fatality_crashes_stream(
     more_than: int = 2,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-    crash_id_width: int = 100_000,
 ) -> DataFrame:
     """Apply every person record available at ``source``; return crashes whose total exceeds ``more_than``."""
     folders = stream_folders(base)
@@ -56,7 +55,7 @@ def male_fatality_crashes_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         versioned = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        upsert_by_key(versioned, folders["target"], ["CRASH_ID"], "_batch", crash_range_of(crash_id_width))
+        upsert_by_key(versioned, folders["target"], ["CRASH_ID"], "_batch")
 
     query = (
         totals.writeStream.outputMode("update")
@@ -68,5 +67,5 @@ def male_fatality_crashes_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
-    table = read_target(spark, folders["target"], with_bucket(TOTALS))
+    table = read_current(spark, folders["target"], TOTALS, ["CRASH_ID"], "_batch")
     return table.where(F.col("total_male_deaths") > more_than).select("CRASH_ID", "total_male_deaths")

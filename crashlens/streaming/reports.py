@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from crashlens.functions.utc import utc_date
 from crashlens.functions import labels as L
 from crashlens.schema import CRASH_REPORTS
-from crashlens.streaming.upsert import read_target, run_available, stream_folders, upsert_by_key, with_bucket
+from crashlens.streaming.upsert import read_current, read_stored, run_available, stream_folders, upsert_by_key
 
 LATE_AFTER_HOURS = 720
+DAY_KEY = ("crash_date", "CRASH_ID")
 
 CRASH_DAYS = T.StructType(
     [
@@ -84,18 +85,17 @@ def crash_reports_stream_daily(
             (F.col("CRASH_SEV_ID") == L.KILLED).alias("fatal"),
         )
         days = days.withColumn("fatal", F.coalesce(F.col("fatal"), F.lit(False)))
-        month = (F.year("crash_date") * 100 + F.month("crash_date")).cast("long")
-        upsert_by_key(days, folders["target"], ["crash_date", "CRASH_ID"], "fatal", month)
+        upsert_by_key(days, folders["target"], DAY_KEY, "fatal")
 
     run_available(reports_stream(spark, source, file_pattern, max_files_per_trigger), apply, folders["checkpoint"])
-    crash_days = read_target(spark, folders["target"], with_bucket(CRASH_DAYS)).where(F.col("CRASH_ID").isNotNull())
+    crash_days = read_current(spark, folders["target"], CRASH_DAYS, DAY_KEY, "fatal").where(F.col("CRASH_ID").isNotNull())
     return daily_counts(crash_days)
 
 
 def late_reports(spark: SparkSession, base: str) -> DataFrame:
     """The side table of late reports written by ``crash_reports_stream_daily``."""
     side = T.StructType([*CRASH_REPORTS.fields, T.StructField("batch_id", T.LongType(), True)])
-    return read_target(spark, stream_folders(base)["side"], side)
+    return read_stored(spark, stream_folders(base)["side"], side)
 
 
 CRASH_REPORTS_STREAM_DAILY_SQL = """

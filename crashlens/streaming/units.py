@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.schema import CRASH_UNITS, UNIT_KEY
-from crashlens.streaming.upsert import crash_range_of, read_target, run_available, stream_folders, upsert_by_key, with_bucket
+from crashlens.streaming.upsert import read_current, run_available, stream_folders, upsert_by_key
 
 
 def units_stream(
@@ -26,7 +26,6 @@ def crash_units_stream_upsert(
     base: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-    crash_id_width: int = 100_000,
 ) -> DataFrame:
     """Apply all unit records available at ``source`` to the current units table under ``base``.
 
@@ -39,7 +38,7 @@ def crash_units_stream_upsert(
     key = list(UNIT_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, folders["target"], key, "REPORTED_AT", crash_range_of(crash_id_width))
+        upsert_by_key(batch, folders["target"], key, "REPORTED_AT")
 
     run_available(units_stream(spark, source, file_pattern, max_files_per_trigger), apply, folders["checkpoint"])
-    return read_target(spark, folders["target"], with_bucket(CRASH_UNITS)).select(*CRASH_UNITS.fieldNames())
+    return read_current(spark, folders["target"], CRASH_UNITS, key, "REPORTED_AT")

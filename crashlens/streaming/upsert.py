@@ -1,13 +1,9 @@
-"""Idempotent upsert of micro-batches into a bucketed Parquet table.
-
-The target table is partitioned by a function of its key: a range of crash
-ids or a crash month where the key allows it (new records then land in the
-newest partitions), a hash bucket otherwise. For each batch only the
-partitions the batch touches are read, merged with the batch (one row per
-key, the greatest version winning) and rewritten with dynamic partition
-overwrite; the rest of the table is not read. The merge rule is a maximum,
-so applying a batch twice, or batches out of order, gives the same table:
-a replayed micro-batch after a failure cannot double-apply anything.
+"""Upserts of micro-batches into an append-only Parquet table.
+
+Every batch adds its rows, one per key, as new files; nothing stored is ever replaced or
+deleted. A reader takes, for each key, the row with the greatest version. That rule is a
+maximum, so late versions, repeated batches and batches of which only some files were
+written before a stop all lead to the same table once the batch is run again.
 """
 
 from __future__ import annotations
@@ -15,76 +11,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crashlens.operators import latest_per_key
-from crashlens.session import shared_root
-
-BUCKET = "_bucket"
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of the key: spreads keys evenly, but every large batch touches every bucket."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
 
 
-def crash_range_of(width: int = 100_000) -> Column:
-    """Range bucket of ``CRASH_ID``: crashes numbered close together share a partition, so a
-    batch of mostly recent crashes rewrites only the few newest partitions."""
-    return F.floor(F.col("CRASH_ID") / F.lit(width)).cast("long")
+def upsert_by_key(updates: DataFrame, target: str, keys: Sequence[str], version: str) -> None:
+    """Add ``updates`` to the table at ``target``, where per key the greatest ``version`` counts."""
+    latest_per_key(updates, keys, version).write.mode("append").parquet(target)
 
 
-def read_target(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The target table, or an empty one with ``schema`` if nothing was written yet."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows stored at ``path``, or none if nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def upsert_by_key(
-    updates: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    version: str,
-    partition: Column | None = None,
-    buckets: int = 64,
-) -> bool:
-    """Merge ``updates`` into ``target`` keeping, per key, the row with the greatest ``version``.
-
-    ``partition`` (a function of the key) chooses the target partition of a
-    row; by default a hash bucket of the key. Only the partitions holding
-    keys of this batch are read (a semi join on the partition column) and
-    rewritten. The batch and the merged rows are written as reliable
-    checkpoints before the overwrite, so the rewrite never reads the files it
-    replaces and a lost executor does not force the batch to be recomputed
-    from the source. Returns whether anything was written.
-    """
-    spark = updates.sparkSession
-    shared_root(spark)
-    key_list = list(keys)
-    part = partition if partition is not None else bucket_of(key_list, buckets)
-    fresh = latest_per_key(updates, key_list, version).withColumn(BUCKET, part).checkpoint()
-    if fresh.isEmpty():
-        return False
-    touched = fresh.select(BUCKET).distinct()
-    existing = read_target(spark, target, fresh.schema).join(touched, BUCKET, "left_semi")
-    merged = latest_per_key(existing.unionByName(fresh), key_list, version).checkpoint()
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
-    return True
-
-
-def with_bucket(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the bucket column, as the target table stores it."""
-    return T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType(), True)])
+def read_current(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str], version: str) -> DataFrame:
+    """The table that ``upsert_by_key`` keeps at ``target``: one row per key."""
+    return latest_per_key(read_stored(spark, target, schema), keys, version)
 
 
 def stream_folders(base: str) -> dict[str, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import latest_per_key, salted_inner_join, top_k_with_ties
 from crashlens.operators.components import connected_components
+from crashlens.functions.labels import clean_zip
 from crashlens.operators.quantiles import exact_quantile_disc
 from tests.conftest import normalise
 
@@ -136,3 +137,11 @@ def test_components_with_a_hot_entity(spark):
     df = spark.createDataFrame(edges, "crash long, vin string")
     got = {r["crash"]: r["component"] for r in connected_components(df, "crash", "vin", hot_share=0.01).collect()}
     assert got == _union_find(edges)
+
+
+def test_clean_zip_takes_nothing_after_the_digits(spark):
+    """Line separators after the digits are made up for this test."""
+    zips = ["78701", " 78701", "78701-1234", "78701\u0085", "78701\u2028", "78701-1234\u2028", "7870", None]
+    rows = spark.createDataFrame([(z,) for z in zips], "z string").select(clean_zip("z"))
+    found = [r[0] for r in rows.collect()]
+    assert found[:3] == ["78701"] * 3 and all(z in ("78701", None) for z in found) and found[6:] == [None, None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import latest_per_key
@@ -12,7 +13,8 @@ from crashlens.plans import analyses as A
 from crashlens.plans.quality import crash_units_current
 from crashlens.sources.tables import read_table
 from crashlens.streaming import fatalities, reports, units
-from crashlens.streaming.upsert import upsert_by_key
+from crashlens.schema import CRASH_UNITS
+from crashlens.streaming.upsert import read_current, read_stored, upsert_by_key
 from tests.conftest import normalise
 from tests.rows import frame, unit
 
@@ -43,13 +45,40 @@ def test_upsert_replay_and_late_versions_change_nothing(spark, tmp_path):
     target = str(tmp_path / "target")
     newer = frame(spark, "crash_units", [unit(1, 1, VEH_MAKE_ID="NEW", REPORTED_AT=dt.datetime(2023, 1, 2))])
     older = frame(spark, "crash_units", [unit(1, 1, VEH_MAKE_ID="OLD", REPORTED_AT=dt.datetime(2023, 1, 1)), unit(2, 1)])
-    upsert_by_key(newer, target, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT", buckets=4)
-    upsert_by_key(older, target, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT", buckets=4)
-    upsert_by_key(older, target, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT", buckets=4)
-    rows = spark.read.parquet(target).select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID").collect()
+    upsert_by_key(newer, target, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT")
+    upsert_by_key(older, target, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT")
+    upsert_by_key(older, target, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT")
+    current = read_current(spark, target, CRASH_UNITS, ["CRASH_ID", "UNIT_NBR"], "REPORTED_AT")
+    rows = current.select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID").collect()
     assert normalise(rows) == [(1, 1, "NEW"), (2, 1, None)]
 
 
+def test_a_stop_during_a_write_loses_and_doubles_nothing(spark, sf0001, tmp_path, monkeypatch):
+    source, base = str(tmp_path / "source"), str(tmp_path / "job")
+    table = read_table(spark, sf0001, "crash_units")
+    first, second = _split(table, source, 2)
+    first.write.parquet(os.path.join(source, "part0"))
+    units.crash_units_stream_upsert(spark, source + "/*", base)
+    second.write.parquet(os.path.join(source, "part1"))
+
+    def write_half_and_stop(updates, *arguments):
+        upsert_by_key(updates.where("CRASH_ID % 2 = 0"), *arguments)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(units, "upsert_by_key", write_half_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            units.crash_units_stream_upsert(spark, source + "/*", base)
+    result = units.crash_units_stream_upsert(spark, source + "/*", base)
+    assert normalise(result.collect()) == normalise(crash_units_current(table).collect())
+
+
+def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
+    assert read_stored(spark, str(tmp_path / "none"), CRASH_UNITS).isEmpty()
+    with pytest.raises(Exception):
+        read_stored(spark, "nosuchstore://table", CRASH_UNITS).isEmpty()
+
+
 def test_daily_report_counts_with_late_rows_and_restart(spark, sf001, tmp_path):
     source = str(tmp_path / "reports")
     base = str(tmp_path / "daily")
