@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -32,12 +33,15 @@ class PieceCoder:
     """Encodes with given pieces, their scores and the ids of the 256 byte pieces.
 
     Pieces have a mark for a space at their beginning only, so the best segmentation of a text
-    is that of its words, each with the spaces before it. No more than ``max_words`` are remembered.
+    is that of its words, each with the spaces before it. Characters that no longer piece holds,
+    such as line ends, stand alone and part words too. No more than ``max_words`` are remembered.
     """
 
     def __init__(self, scores: dict[str, tuple[int, float]], byte_ids: Sequence[int], max_words: int = 300_000):
         if any(SPACE in p.lstrip(SPACE) for p in scores):
             raise ValueError("a piece has a space after its first letter")
+        shared = re.escape("".join(sorted({c for piece in scores if len(piece) > 1 for c in piece} - {SPACE})))
+        self.words = re.compile(f" *[{shared}]+| +|." if shared else " +|.", re.DOTALL)
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in scores.items():
             self.automaton.add_word(piece, (len(piece), number, score))
@@ -64,16 +68,14 @@ class PieceCoder:
     def best_ids(self, word: str) -> list[int]:
         """Ids of the best segmentation of a text whose spaces all come first."""
         marked = word.replace(SPACE, NOWHERE).replace(" ", SPACE)
-        best, last = [0.0] + [-np.inf] * len(word), [(1, -1)] * (len(word) + 1)
-        matches = self.automaton.iter(marked) if len(self.automaton) else iter(())
-        match = next(matches, None)
-        for end in range(1, len(word) + 1):
-            best[end] = best[end - 1] + self.byte_score
-            while match is not None and match[0] == end - 1:
-                size, number, score = match[1]
-                if best[end - size] + score > best[end]:
-                    best[end], last[end] = best[end - size] + score, (size, number)
-                match = next(matches, None)
+        best, last = [0.0], [(1, -1)]
+        for place, (size, number, score) in self.automaton.iter(marked) if len(self.automaton) else ():
+            while len(best) < place + 2:
+                best.append(best[-1] + self.byte_score)
+                last.append((1, -1))
+            if best[place + 1 - size] + score > best[-1]:
+                best[-1], last[-1] = best[place + 1 - size] + score, (size, number)
+        last += [(1, -1)] * (len(word) + 1 - len(last))
         ids, end = [], len(word)
         while end:
             size, number = last[end]
@@ -83,12 +85,13 @@ class PieceCoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers; a space is put before the text, as the models expect."""
-        words = re.findall(" *[^ ]+| +", " " + text) if text else []
+        words = self.words.findall(" " + text) if text else []
         if len(self.known) > self.max_words:
             self.known.clear()
         for word in words:
             if word not in self.known:
-                self.known[word] = np.array(self.best_ids(word), dtype="<u4").tobytes()
+                ids = self.best_ids(word)
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
