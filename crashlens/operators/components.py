@@ -7,8 +7,8 @@ takes its label's label), until no label changes. Every label is a node of
 the same component and never grows, so the fixpoint labels each component by
 its smallest node; pointer jumping makes long chains settle in a number of
 rounds near the logarithm of their length. Every step
-is a distributed aggregation; the driver only sees the count of changed
-labels. Each round's labels are written as a reliable checkpoint (in the shared
+is a distributed aggregation; the driver only learns whether a label has
+changed. Each round's labels are written as a reliable checkpoint (in the shared
 checkpoint folder), so lineage stays one round long and a lost executor
 recomputes at most one round.
 """
@@ -29,39 +29,34 @@ def connected_components(
 
     ``edges`` holds (node, entity) pairs; two nodes are linked when they share
     an entity, and links chain. Returns (node, component) for every node
-    that appears in ``edges``. Raises if labels have not settled after
-    ``max_iterations`` rounds. Entities on at least ``hot_share`` of all
-    edges (a vehicle in a large share of crashes, say) are found once and
-    their edges salted over several tasks in every round.
+    that appears in ``edges``, NULL excepted. Raises if labels have not settled after
+    ``max_iterations`` rounds. Nodes, entities and labels on at least
+    ``hot_share`` of the rows (a vehicle in a large share of crashes, a
+    component that holds most of them) are salted over several tasks
+    wherever rows meet on them.
     """
     shared_root(edges.sparkSession)
     pairs = edges.select(F.col(node).alias("node"), F.col(entity).alias("entity")).distinct().checkpoint()
-    hot = hot_keys(pairs, ["entity"], hot_share, 1000)
+    hot_nodes, hot_entities = (hot_keys(pairs, [side], hot_share, 1000) for side in ("node", "entity"))
     labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iterations):
-        entity_label = pairs.join(labels, "node").groupBy("entity").agg(F.min("label").alias("entity_label"))
+        labelled = salted_inner_join(pairs, labels, ["node"], hot=hot_nodes)
+        entity_label = labelled.groupBy("entity").agg(F.min("label").alias("entity_label"))
         offered = (
-            salted_inner_join(pairs, entity_label, ["entity"], hot=hot)
+            salted_inner_join(pairs, entity_label, ["entity"], hot=hot_entities)
             .groupBy("node")
             .agg(F.min("entity_label").alias("offer"))
         )
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
         # Pointer jumping: a node's label is itself a node of the same component, so taking that
-        # node's label (from the previous, checkpointed round) too shortens label chains fast.
-        jumped = stepped.alias("n").join(labels.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-        updated = jumped.select(
-            F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label")
-        )
-        updated = updated.checkpoint()
-        changed = (
-            updated.withColumnRenamed("label", "new_label")
-            .join(labels, "node")
-            .where(F.col("new_label") != F.col("label"))
-            .count()
+        # node's label too shortens label chains fast.
+        pointers = labels.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        jumped = salted_inner_join(labels, pointers, ["label"], share=hot_share)
+        updated = (
+            jumped.join(offered, "node", "left")
+            .select("node", F.least("jump", "offer").alias("label"), (F.least("jump", "offer") < F.col("label")).alias("changed"))
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
+        labels = updated.drop("changed")
+        if updated.where("changed").isEmpty():
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not settle within {max_iterations} iterations")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
+from crashlens.operators.joins import salted_inner_join
 
 
 def repeat_vehicle_crash_groups(units: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -22,8 +23,8 @@ def repeat_vehicle_crash_groups(units: DataFrame, max_iterations: int = 100) ->
     shared = links.groupBy("VIN").agg(F.count(F.lit(1)).alias("crashes")).where(F.col("crashes") >= 2).select("VIN")
     edges = links.join(shared, "VIN", "left_semi")
     components = connected_components(edges, "CRASH_ID", "VIN", max_iterations)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    grouped = components.join(sizes, "component").where(F.col("group_size") >= 2)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
+    grouped = salted_inner_join(components, sizes, ["component"])
     return grouped.select("CRASH_ID", F.col("component").alias("group_id"), F.col("group_size").cast("bigint"))
 
 

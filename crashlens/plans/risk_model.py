@@ -3,9 +3,10 @@
 Examples are the current versions of motor-vehicle units. The label is
 ``DEATH_CNT > 0``; units with a NULL death count are scored but never used as
 labels. Units whose ``CRASH_ID`` is divisible by 5 are held out: they never
-reach the fitted pipeline (the label indexers and one-hot encoders included)
-and measure its ROC area. Training is Spark ML's distributed logistic
-regression on one-hot encoded labels plus numeric attributes.
+reach the fitted pipeline and measure its ROC area. Training is Spark ML's
+distributed logistic regression on labels hashed to a fixed number of features
+plus numeric attributes, so the model's size does not depend on how many
+different labels the data holds.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ CATEGORICAL_FEATURES = [
     "CONTRIB_FACTR_2_ID",
 ]
 NUMERIC_FEATURES = ["TOT_INJRY_CNT", "VEH_MOD_YEAR"]
+HASHED_FEATURES = 4096
 HOLD_OUT_MODULUS = 5
 
 
@@ -62,7 +64,8 @@ class RiskModelResult:
 def model_examples(units: DataFrame) -> DataFrame:
     """Current motor-vehicle units with features, label and hold-out flag."""
     key = list(UNIT_KEY)
-    current = latest_per_key(units, key, "REPORTED_AT").where(F.col("UNIT_DESC_ID") == L.MOTOR_VEHICLE)
+    needed = units.select(*key, "REPORTED_AT", "UNIT_DESC_ID", "DEATH_CNT", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
+    current = latest_per_key(needed, key, "REPORTED_AT").where(F.col("UNIT_DESC_ID") == L.MOTOR_VEHICLE)
     features = [F.coalesce(F.col(c), F.lit("<null>")).alias(f"{c}_label") for c in CATEGORICAL_FEATURES]
     numerics = []
     for c in NUMERIC_FEATURES:
@@ -73,19 +76,15 @@ def model_examples(units: DataFrame) -> DataFrame:
     return current.select(*key, *features, *numerics, label.alias("label"), held_out.alias("held_out"))
 
 
-def build_pipeline(max_iter: int = 50, reg_param: float = 0.01) -> Pipeline:
+def build_pipeline(max_iter: int = 50, reg_param: float = 0.01, hashed_features: int = HASHED_FEATURES) -> Pipeline:
     label_cols = [f"{c}_label" for c in CATEGORICAL_FEATURES]
-    index_cols = [f"{c}_index" for c in CATEGORICAL_FEATURES]
-    onehot_cols = [f"{c}_onehot" for c in CATEGORICAL_FEATURES]
     numeric_cols = [f"{c}_{s}" for c in NUMERIC_FEATURES for s in ("value", "missing")]
-    indexer = StringIndexer(inputCols=label_cols, outputCols=index_cols, handleInvalid="keep", stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=onehot_cols + numeric_cols, outputCol="features")
+    hasher = FeatureHasher(inputCols=label_cols + numeric_cols, outputCol="features", numFeatures=hashed_features)
     classifier = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0,
         standardization=True,
     )
-    return Pipeline(stages=[indexer, encoder, assembler, classifier])
+    return Pipeline(stages=[hasher, classifier])
 
 
 def fatality_risk_model(units: DataFrame, max_iter: int = 50, reg_param: float = 0.01) -> RiskModelResult:

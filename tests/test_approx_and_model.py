@@ -71,10 +71,18 @@ def test_risk_model_beats_chance_on_held_out_units(spark, sf001):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
-def test_risk_model_never_trains_on_held_out_units(spark, sf001):
-    units = read_table(spark, sf001, "crash_units")
-    examples = risk_model.model_examples(units)
-    held = examples.where("held_out").select("CRASH_ID").distinct()
-    assert held.where(F.pmod("CRASH_ID", F.lit(5)) != 0).count() == 0
-    training = examples.where(~F.col("held_out") & F.col("label").isNotNull())
-    assert training.where(F.pmod("CRASH_ID", F.lit(5)) == 0).count() == 0
+def test_labels_of_held_out_units_do_not_change_scores(spark, sf0001):
+    units = read_table(spark, sf0001, "crash_units")
+    held_out = F.pmod("CRASH_ID", F.lit(5)) == 0
+    flipped = units.withColumn("DEATH_CNT", F.when(held_out, F.when(F.col("DEATH_CNT") > 0, 0).otherwise(1)).otherwise(F.col("DEATH_CNT")))
+    scores, again = (
+        {r[:2]: r[2] for r in risk_model.fatality_risk_model(u, max_iter=5).scores.collect()} for u in (units, flipped)
+    )
+    assert scores.keys() == again.keys()
+    assert all(abs(score - again[key]) < 1e-9 for key, score in scores.items())
+
+
+def test_model_size_does_not_follow_the_number_of_labels(spark, sf0001):
+    units = read_table(spark, sf0001, "crash_units").withColumn("VEH_MAKE_ID", F.concat("VEH_MAKE_ID", F.col("CRASH_ID").cast("string")))
+    classifier = risk_model.fatality_risk_model(units, max_iter=2).model.stages[-1]
+    assert classifier.coefficients.size == risk_model.HASHED_FEATURES
