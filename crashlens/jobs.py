@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as Approx
+from crashlens.plans import circumstances as Circumstances
 from crashlens.plans import extracts as Extracts
 from crashlens.plans import facts as Facts
 from crashlens.plans import graph as Graph
+from crashlens.plans import history as History
 from crashlens.plans import quality as Q
 from crashlens.plans import report as Report
 from crashlens.plans import risk_factors as RiskFactors
@@ -341,6 +343,39 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(result.scores.schema).parquet(f"{folder}/scores")
 
 
+# --- history and circumstances -----------------------------------------------------------------
+
+
+def vin_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each VIN's crashes and makes in order of time, to find inconsistent makes."""
+    return History.vin_history(*_read(spark, data_dir, "crash_units", "crash_reports"))
+
+
+def death_count_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths known 30, 90, 180 and 365 days after the crashes of each month."""
+    return History.death_count_development(*_read(spark, data_dir, "crash_units", "crash_reports"))
+
+
+def charge_outcome_by_alcohol_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges per person for each alcohol test result."""
+    return Circumstances.charge_outcome_by_alcohol_result(*_read(spark, data_dir, "crash_persons", "unit_charges"))
+
+
+def speeding_excess_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries and deaths by the speed over the limit that citations state."""
+    return Circumstances.speeding_excess_severity(*_read(spark, data_dir, "unit_charges", "crash_units"))
+
+
+def narrative_words_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the narratives with their share of fatal crashes."""
+    return Circumstances.narrative_words_by_severity(*_read(spark, data_dir, "crash_reports"))
+
+
+def contributing_factor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributing factors that occur together in at least one crash in a hundred."""
+    return Circumstances.contributing_factor_sets(*_read(spark, data_dir, "crash_units"))
+
+
 # --- jobs that write tables ------------------------------------------------------------------------
 
 
@@ -362,6 +397,14 @@ def crash_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ingest.crash_tables_ingest(spark, raw, job_output_dir(spark, "crash_tables_ingest", data_dir))
 
 
+def crash_units_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each unit with the period in which it was the latest."""
+    history = History.crash_units_history(*_read(spark, data_dir, "crash_units"))
+    folder = job_output_dir(spark, "crash_units_history", data_dir)
+    history.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(history.schema).parquet(folder)
+
+
 def crash_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten analyses for a ``local`` environment reading ``data_dir``; return the manifest."""
     location_map = {

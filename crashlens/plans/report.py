@@ -3,9 +3,10 @@ and write each result to its own folder.
 
 Locations come from a per-environment map (see ``crashlens.sources.Locations``).
 Every input path is resolved before anything runs, so an unknown environment
-or table fails the job up front. Each table is read once and shared by all
-analyses, each scanning only the columns it needs; the analyses run as a few
-concurrent Spark jobs. Results are written in full with
+or table fails the job up front. Each table is read once: what the analyses
+need of units, persons and speeding charges is kept on the executors, so all
+of them see the same rows even if the source changes meanwhile. The analyses
+run as a few concurrent Spark jobs. Results are written in full with
 overwrite, so a rerun replaces the previous results, and any failing analysis
 fails the job.
 
@@ -21,11 +22,12 @@ from functools import partial
 from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.plans import analyses as A
+from crashlens.operators import desc_then_label
 from crashlens.parallel import run_all
+from crashlens.plans import analyses as A
 from crashlens.sources.tables import Locations
 
 REPORT_TABLES = ("crash_units", "crash_persons", "unit_charges", "unit_endorsements", "unit_restrictions", "crash_damages")
@@ -59,42 +61,61 @@ ANALYSES: dict[str, AnalysisFn] = {
     ),
 }
 
+# How results of several rows are ordered when written: by a measure, greatest first, then by a label.
+RESULT_ORDER = {
+    "top_makes_fatal_no_airbag": ("VEH_MAKE_COUNT", "VEH_MAKE_ID"),
+    "makes_by_casualty_rank": ("total_injuries", "VEH_MAKE_ID"),
+    "top_ethnicity_by_body_style": (None, "VEH_BODY_STYL_ID"),
+    "top_alcohol_zip_codes": ("count", "DRVR_ZIP"),
+    "top_speeding_makes": ("count", "VEH_MAKE_ID"),
+}
+
+
+def result_order(name: str) -> list[Column]:
+    if name not in RESULT_ORDER:
+        return [F.lit(1)]
+    measure, label = RESULT_ORDER[name]
+    return desc_then_label(measure, label) if measure else [F.col(label)]
+
+
+def keep_shared(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables, with what several analyses read of them kept on the executors after one scan each."""
+    needed = {
+        "crash_units": tables["crash_units"].select(*UNIT_COLUMNS),
+        "crash_persons": tables["crash_persons"].select(*PERSON_COLUMNS),
+        "unit_charges": A.speeding_charges(tables["unit_charges"]).select(*A.KEY, "CHARGE"),
+    }
+    return dict(tables) | {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in needed.items()}
+
 
 def run_crash_report(
     spark: SparkSession,
     locations: Locations,
-    persist_shared: bool = False,
     result_format: str = "parquet",
     parallelism: int = 4,
 ) -> DataFrame:
     """Run all ten analyses, write each result to ``locations.output_path(name)``, return the manifest.
 
-    Every input location is resolved before anything runs. Each table is
-    opened once and its DataFrame shared by the analyses; each analysis then
-    scans only the columns it needs, with its filters pushed into the reader.
-    ``persist_shared`` keeps the pruned units and persons in executor memory
-    and disk for the run instead (measured slower on Parquet inputs). Up to
-    ``parallelism`` analyses run as concurrent Spark jobs; any failure fails
+    Every input location is resolved before anything runs, and each table is
+    scanned once (see ``keep_shared``). Up to ``parallelism`` analyses run as concurrent Spark jobs; any failure fails
     the job after the others finish. The manifest has one row per analysis
     with ``rows_written``, counted from the written result.
     """
     paths = {name: locations.input_path(name) for name in REPORT_TABLES}
     outputs = {name: locations.output_path(name) for name in ANALYSES}
-    tables = {name: locations.read(spark, name) for name in paths}
-    shared: list[DataFrame] = []
-    if persist_shared:
-        tables["crash_units"] = tables["crash_units"].select(*UNIT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        tables["crash_persons"] = tables["crash_persons"].select(*PERSON_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        shared = [tables["crash_units"], tables["crash_persons"]]
+    tables = keep_shared({name: locations.read(spark, name) for name in paths})
+    kept = [df for df in tables.values() if df.is_cached]
     results = {name: analysis(tables) for name, analysis in ANALYSES.items()}
 
     def write(name: str) -> None:
-        results[name].write.mode("overwrite").format(result_format).option("header", "true").save(outputs[name])
+        results[name].orderBy(*result_order(name)).write.mode("overwrite").format(result_format).option("header", "true").save(outputs[name])
 
     try:
+        # Filled before the analyses start side by side, which would each scan what isn't there yet.
+        run_all({str(i): df.count for i, df in enumerate(kept)}, parallelism)
         run_all({name: partial(write, name) for name in ANALYSES}, parallelism)
     finally:
-        for df in shared:
+        for df in kept:
             df.unpersist()
     manifest = None
     for name in ANALYSES:
@@ -104,10 +125,35 @@ def run_crash_report(
     return manifest
 
 
+class _OnDemand(dict):
+    """The tables at ``locations``, each opened when an analysis first asks for it."""
+
+    def __init__(self, spark: SparkSession, locations: Locations):
+        self.spark, self.locations = spark, locations
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.locations.read(self.spark, name)
+        return self[name]
+
+
+def run_analysis(spark: SparkSession, locations: Locations, name: str) -> DataFrame:
+    """Run one of the ten analyses on the tables it needs, write its result in order and return it.
+
+    ``position`` numbers the written rows from 1. For CSV files with line breaks in
+    texts, set the reader option ``multiLine`` in ``locations``.
+    """
+    result = ANALYSES[name](_OnDemand(spark, locations))
+    # A result has one row for a label or less, so a single task can number it.
+    numbered = result.select(F.row_number().over(Window.orderBy(*result_order(name))).alias("position"), *result.columns)
+    numbered.coalesce(1).write.mode("overwrite").parquet(locations.output_path(name))
+    return spark.read.schema(numbered.schema).parquet(locations.output_path(name))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run the ten crash analyses and write their results.")
     parser.add_argument("--locations", required=True, help="JSON file: environment -> input_dir, output_dir, ...")
     parser.add_argument("--env", required=True, help="environment to run in")
+    parser.add_argument("--only", choices=sorted(ANALYSES), help="run this analysis alone")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="result format")
     args = parser.parse_args(argv)
     from crashlens.session import build_session
@@ -115,7 +161,10 @@ def main(argv: list[str] | None = None) -> None:
     with open(args.locations, encoding="utf-8") as handle:
         locations = Locations.resolve(json.load(handle), args.env)
     spark = build_session("crash-report")
-    run_crash_report(spark, locations, result_format=args.format).show(truncate=False)
+    if args.only:
+        run_analysis(spark, locations, args.only).orderBy("position").show(truncate=False)
+    else:
+        run_crash_report(spark, locations, result_format=args.format).show(truncate=False)
 
 
 if __name__ == "__main__":
