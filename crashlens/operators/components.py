@@ -39,6 +39,7 @@ def connected_components(
     pairs = edges.select(F.col(node).alias("node"), F.col(entity).alias("entity")).distinct().checkpoint()
     hot_nodes, hot_entities = (hot_keys(pairs, [side], hot_share, 1000) for side in ("node", "entity"))
     labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    nodes = labels.count()
     for _ in range(max_iterations):
         labelled = salted_inner_join(pairs, labels, ["node"], hot=hot_nodes)
         entity_label = labelled.groupBy("entity").agg(F.min("label").alias("entity_label"))
@@ -50,7 +51,7 @@ def connected_components(
         # Pointer jumping: a node's label is itself a node of the same component, so taking that
         # node's label too shortens label chains fast.
         pointers = labels.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = salted_inner_join(labels, pointers, ["label"], share=hot_share)
+        jumped = salted_inner_join(labels, pointers, ["label"], hot=hot_keys(labels, ["label"], hot_share, 1000, nodes))
         updated = (
             jumped.join(offered, "node", "left")
             .select("node", F.least("jump", "offer").alias("label"), (F.least("jump", "offer") < F.col("label")).alias("changed"))

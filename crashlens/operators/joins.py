@@ -33,18 +33,19 @@ def count_per_key_with_nulls(df: DataFrame, key: str, payload: str) -> DataFrame
     )
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float, min_rows: int) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float, min_rows: int, total: int | None = None) -> DataFrame:
     """Keys holding at least ``share`` of all rows (and at least ``min_rows`` rows), with their row counts.
 
     At most ``1 / share`` keys can qualify, so the list has a proven size
     bound: it is gathered once (two small jobs: a row count and a per-key
     count filtered by the threshold) and returned as a local DataFrame that
-    is safe to broadcast and costs nothing to reuse.
+    is safe to broadcast and costs nothing to reuse. A caller that knows the
+    row count passes it as ``total`` and saves the first job.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
     spark = df.sparkSession
-    total = df.count()
+    total = df.count() if total is None else total
     threshold = max(min_rows, math.ceil(total * share))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     bound = int(math.floor(1 / share))
@@ -77,6 +78,8 @@ def salted_inner_join(
     key_list = list(keys)
     if hot is None:
         hot = hot_keys(big, key_list, share, min_rows)
+    if hot.isEmpty():
+        return big.join(small, key_list)
     splits = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(target_rows_per_split)))
     hot = F.broadcast(hot.withColumn("_splits", splits.cast("int")).drop("_rows"))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
