@@ -5,7 +5,8 @@ network, and the word among those of its class, from smoothed counts over the wh
 The most frequent words are classes of their own; the others are classed by how they end.
 
 The network is trained in rounds. In each, every partition of the corpus reads its share of
-the texts, starting from the same weights, and the results are averaged.
+the texts, starting from the same weights, and the results are averaged. The rounds together
+read every text once.
 """
 
 from __future__ import annotations
@@ -107,10 +108,16 @@ def fit_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order], classes[order], np.maximum(mass, 1))
 
 
-def fit_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, share: float = 1 / 12) -> RecurrentModel:
-    """Train on ``docs``, each round on another ``share`` of them in every partition."""
+def training_rounds(docs: DataFrame, rounds: int) -> list[DataFrame]:
+    """Deal the rows of every partition out in turn, so each row is in one round and equal texts are spread over all."""
+    numbered = docs.select("text", F.monotonically_increasing_id().alias("row"))
+    return [numbered.where(F.pmod("row", F.lit(rounds)) == turn).select("text") for turn in range(rounds)]
+
+
+def fit_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3) -> RecurrentModel:
+    """Train on all of ``docs``, each round on other rows of every partition."""
     shared, model = docs.sparkSession.sparkContext.broadcast(vocabulary), RecurrentModel(N_CLASSES)
-    for turn in range(rounds):
+    for turn, part in enumerate(training_rounds(docs, rounds)):
         start, rate = model.vector(), 0.01 / 2**turn
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +130,7 @@ def fit_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3, share: f
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([local.vector()], pa.list_(pa.float32()))], ["seen", "weights"])
 
-        chosen = F.pmod(F.xxhash64(F.lit(turn), "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-        trained = docs.where(chosen).select("text").mapInArrow(train, "seen long, weights array<float>")
+        trained = part.mapInArrow(train, "seen long, weights array<float>")
         each = trained.select("seen", F.posexplode("weights").alias("at", "weight"))
         means = each.groupBy("at").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("mean")).toPandas()
         if len(means):
