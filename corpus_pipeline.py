@@ -27,13 +27,17 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies.
+    """Keep one row of each group of near-copies: the smallest id, and of rows that share it the first.
 
-    Documents without an id aren't compared and stay.
+    Rows without an id or without words aren't compared and stay. ``docs`` must be read from
+    Parquet files: a row is known by its place there, which is the same in every scan.
     """
-    groups = near_copies.near_copy_groups(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select("*", place.alias("_place"))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_place.file", "_place.row"))
+    groups = near_copies.near_copy_groups(placed.select(named.alias("doc_id"), "text"))
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.struct("doc_id.file", "doc_id.row").alias("_place"))
+    return placed.join(copies, "_place", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
