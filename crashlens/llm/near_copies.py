@@ -15,18 +15,22 @@ Sets are compared within size bands, a set that may have a larger partner in the
 being entered there too. From sets over 256 shingles on, keys and sketches see a hashed
 share of the shingle space, with allowance for four standard deviations of what falls into it.
 
-Each key first offers only pairs with one of its sets, so a thousand near-copies give a
-thousand pairs. Keys whose sets are still in different groups after that are searched in full.
+Each key first offers only pairs with the set that shares most, mostly the original of its copies, so a
+thousand near-copies give a thousand pairs. Keys whose sets are still in different groups after
+that are searched in full, each pair by the smallest key that it shares. Where such a key has very many
+sets, as a popular passage or an original with changes of about a fifth has, single shingles
+find the pairs: two linked sets share one among the few that are rarest in each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +41,7 @@ SHINGLE_WORDS = 5
 BAND_SHINGLES = 128
 SKETCH_WORDS = 16
 DEVIATIONS = 4
+COMMON_SETS = 128
 _U = np.uint64
 
 
@@ -148,16 +153,20 @@ def _may_be_linked(a: str, b: str) -> Column:
     small, large = F.least(F.col(f"{a}.size"), F.col(f"{b}.size")), F.greatest(F.col(f"{a}.size"), F.col(f"{b}.size"))
     band = {x: F.length(F.bin(F.col(f"{x}.size"))) for x in (a, b)}
     own = {x: F.when(band[x] < F.greatest(*band.values()), F.col(f"{x}.upper_sketch")).otherwise(F.col(f"{x}.sketch")) for x in (a, b)}
-    differing = F.aggregate(F.zip_with(own[a], own[b], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), add)
+    differing = reduce(add, [F.bit_count(own[a][i].bitwiseXOR(own[b][i])) for i in range(SKETCH_WORDS)])
     halved = F.greatest(F.greatest(*band.values()) - BAND_SHINGLES.bit_length(), F.lit(0))
     expected = (small + large) / 9 / F.pow(F.lit(2.0), halved)
     return (5 * small >= 4 * large) & (differing <= expected + F.when(halved > 0, DEVIATIONS * F.sqrt(expected) + 1).otherwise(0))
 
 
+def _texts_of(set_ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """One document for each of the sets: (doc_id, text)."""
+    return docs.select("doc_id", "text").join(set_ids.distinct().join(sets, "set_id").select("doc_id"), "doc_id", "left_semi")
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of set ids whose sets have a similarity of 0.8 or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("doc_id")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), sets, docs)
     shingles = materialize(shingles_of(texts).dropDuplicates(["set_id"]))
     sided = pairs
     for side in ("a", "b"):
@@ -172,6 +181,59 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(edges, "set_id", "via").select("set_id", "component")
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """(key, set_id, pivot) for the keys that several sets have, without keys that the same sets share as another.
+
+    ``pivot`` is the set of the key that shares its keys with most others.
+    """
+    members = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("first"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("second"))
+    by_key = keys.groupBy("key").agg(members.alias("members")).where("members.n > 1")
+    kept = by_key.groupBy("members").agg(F.min("key").alias("key"), F.count("*").alias("alike"))
+    rows = materialize(keys.join(kept.select("key", (F.col("members.n") * F.col("alike")).alias("shares")), "key"))
+    weights = rows.groupBy("set_id").agg(F.sum("shares").alias("weight"))
+    pivots = rows.join(weights, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("most"))
+    return rows.select("key", "set_id").join(pivots.select("key", F.col("most.set_id").alias("pivot")), "key")
+
+
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a key, are in different groups so far, and may be linked."""
+    grouped = shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_keys = materialize(grouped.join(mixed.where("low < high").select("key", "n"), "key").select("key", "n", "set_id", "component"))
+    common = F.col("n") > COMMON_SETS
+    return _pairs_of_keys(open_keys.where(~common), sets).unionByName(_pairs_of_rare_shingles(open_keys.where(common), sets, docs)).distinct()
+
+
+def _pairs_of_keys(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups by the smallest key that they share."""
+    known = members.groupBy("set_id").agg(F.collect_list("key").alias("keys")).join(sets.drop("doc_id"), "set_id")
+    rows = members.join(known, "set_id")
+    one, other = (rows.select("key", F.struct("set_id", "component", "keys").alias(s), F.col("of").alias(f"of_{s}")) for s in ("a", "b"))
+    apart = (F.col("a.component") < F.col("b.component")) & _may_be_linked("of_a", "of_b")
+    smallest = one["key"] == F.array_min(F.array_intersect("a.keys", "b.keys"))
+    pairs = one.join(other, (one["key"] == other["key"]) & apart & smallest)
+    return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+
+
+def _pairs_of_rare_shingles(members: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups that share one of the shingles that are rarest in each.
+
+    Sets of sizes m and n are linked if they have 4/9 (m + n) shingles or more in common. With
+    the shingles of each in one order, fewer than the rest of each stand before the first common one.
+    """
+    chosen = materialize(members.select("set_id", "component").distinct())
+    found = shingles_of(_texts_of(chosen.select("set_id"), sets, docs)).dropDuplicates(["set_id"]).join(chosen, "set_id")
+    rows = materialize(found.select("set_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "shingle"))
+    ranked = rows.join(counts, "shingle").withColumn("place", place).where("n > 1 AND place <= size div 5 + 1")
+    ranked = materialize(ranked.select("shingle", F.struct("set_id", "component", "size", "place").alias("of")))
+    small, large = ranked.withColumnRenamed("of", "a").where("a.place <= a.size div 9 + 1"), ranked.withColumnRenamed("of", "b")
+    sizes = "(a.size < b.size OR a.size = b.size AND a.set_id < b.set_id) AND 5 * a.size >= 4 * b.size"
+    places = " AND ".join(f"9 * ({x}.size - {x}.place + 1) >= 4 * (a.size + b.size)" for x in "ab")
+    return small.join(large, "shingle").where(f"a.component != b.component AND {sizes} AND {places}").selectExpr("a.set_id AS a", "b.set_id AS b")
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -182,9 +244,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     named = described.where("set_id IS NOT NULL")
     details = F.struct("size", "sketch", "upper_sketch")
     sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first(details).alias("of"))
-    keys = named.select("set_id", F.explode("keys").alias("key"))
-    pivots = keys.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
-    shared = materialize(keys.join(pivots.drop("last"), "key").distinct())
+    shared = materialize(_shared_keys(named.select("set_id", F.explode("keys").alias("key")).distinct()))
 
     def of(side: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(side), F.col("of").alias(f"of_{side}"))
@@ -194,12 +254,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = materialize(linked_pairs(materialize(close), sets, docs))
     groups = _groups(links)
 
-    grouped = shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_keys = grouped.join(mixed.select("key"), "key").join(sets.drop("doc_id"), "set_id")
-    one, other = (open_keys.select("key", F.struct("set_id", "component").alias(s), F.col("of").alias(f"of_{s}")) for s in ("a", "b"))
-    apart = one.join(other, (one["key"] == other["key"]) & (F.col("a.component") < F.col("b.component")) & _may_be_linked("of_a", "of_b"))
-    rest = materialize(apart.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+    rest = materialize(_pairs_between_groups(shared, groups, sets, docs))
     if not rest.isEmpty():
         more = materialize(linked_pairs(rest, sets, docs))
         if not more.isEmpty():
