@@ -110,6 +110,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     """(doc_id, set_id, size, keys, sketch, upper_sketch) for every row.
 
     ``set_id`` is the same for equal sets, and null for an empty set or a null ``doc_id``.
+    ``upper_sketch`` is for the next size band, and null if no linked set is that large.
     """
     longs = T.ArrayType(T.LongType())
     fields = {"set_id": T.LongType(), "size": T.LongType(), "keys": longs, "sketch": longs, "upper_sketch": longs}
@@ -124,7 +125,8 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                     pa.array([set_id(s) if n else None for s, n in zip(sets, named, strict=True)], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([band_keys(s).view(np.int64) if n else [] for s, n in zip(sets, named, strict=True)], pa.list_(pa.int64())),
-                    *(pa.array([sketch(s, bands(len(s))[i]) for s in sets], pa.list_(pa.int64())) for i in (0, 1)),
+                    pa.array([sketch(s, bands(len(s))[0]) for s in sets], pa.list_(pa.int64())),
+                    pa.array([sketch(s, bands(len(s))[1]) if len({*bands(len(s))}) > 1 else None for s in sets], pa.list_(pa.int64())),
                 ]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], schema.names)
 
@@ -186,13 +188,15 @@ def _shared_keys(keys: DataFrame) -> DataFrame:
 
     ``pivot`` is the set of the key that shares its keys with most others.
     """
+    by_key = keys.repartition("key")
     members = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("first"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("second"))
-    by_key = keys.groupBy("key").agg(members.alias("members")).where("members.n > 1")
-    kept = by_key.groupBy("members").agg(F.min("key").alias("key"), F.count("*").alias("alike"))
-    rows = materialize(keys.join(kept.select("key", (F.col("members.n") * F.col("alike")).alias("shares")), "key"))
-    weights = rows.groupBy("set_id").agg(F.sum("shares").alias("weight"))
-    pivots = rows.join(weights, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("most"))
-    return rows.select("key", "set_id").join(pivots.select("key", F.col("most.set_id").alias("pivot")), "key")
+    repeated = by_key.groupBy("key").agg(members.alias("members")).where("members.n > 1")
+    rows = materialize(by_key.join(repeated, "key"))
+    kept = rows.groupBy("members").agg(F.min("key").alias("key")).select("key")
+    weights = rows.groupBy("set_id").agg(F.sum("members.n").alias("weight"))
+    weighted = materialize(rows.select("key", "set_id").join(kept, "key").join(weights, "set_id"))
+    pivots = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("most"))
+    return weighted.select("key", "set_id").join(pivots.select("key", F.col("most.set_id").alias("pivot")), "key")
 
 
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -243,8 +247,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     described = materialize(describe_sets(docs))
     named = described.where("set_id IS NOT NULL")
     details = F.struct("size", "sketch", "upper_sketch")
-    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first(details).alias("of"))
-    shared = materialize(_shared_keys(named.select("set_id", F.explode("keys").alias("key")).distinct()))
+    sets = materialize(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first(details).alias("of")))
+    keys = named.select("set_id", "keys").dropDuplicates(["set_id"]).select("set_id", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = materialize(_shared_keys(keys))
 
     def of(side: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(side), F.col("of").alias(f"of_{side}"))
