@@ -42,6 +42,7 @@ BAND_SHINGLES = 128
 SKETCH_WORDS = 16
 DEVIATIONS = 4
 COMMON_SETS = 128
+SENT_IDS = 500_000
 _U = np.uint64
 
 
@@ -162,8 +163,10 @@ def _may_be_linked(a: str, b: str) -> Column:
 
 
 def _texts_of(set_ids: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """One document for each of the sets: (doc_id, text)."""
-    return docs.select("doc_id", "text").join(set_ids.distinct().join(sets, "set_id").select("doc_id"), "doc_id", "left_semi")
+    """One document for each of the sets: (doc_id, text). Few ids are sent to the texts; for more, the texts are shuffled."""
+    wanted = materialize(set_ids.distinct().join(sets, "set_id").select("doc_id"))
+    few = wanted.count() <= SENT_IDS
+    return docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
