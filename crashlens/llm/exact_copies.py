@@ -33,7 +33,8 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         changed = [pc.not_equal(rows.column(c)[1:], rows.column(c)[:-1]).to_numpy(zero_copy_only=False) for c in ("run", "digest", "length")]
         last = np.flatnonzero(np.append(np.logical_or.reduce(changed), True))
         sizes = np.add.reduceat(rows.column("size").to_numpy(), np.append(0, last[:-1] + 1))
-        merged = rows.take(pa.array(last)).set_column(rows.schema.get_field_index("size"), "size", pa.array(sizes))
+        place = rows.schema.get_field_index("size")
+        merged = rows.take(pa.array(last)).set_column(place, rows.schema.field(place), pa.array(sizes))
         held = merged.slice(len(last) - 1)
         yield merged.slice(0, len(last) - 1)
     if held is not None:

@@ -15,8 +15,17 @@ def _rows() -> list[tuple]:
     return [(i, t, None, "clash") for i, t in enumerate([*texts, *many])]
 
 
+@pytest.fixture(params=[20, 10_000])
+def batch_rows(spark, request):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield request.param
+    spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize("partitions,large", [(1, 1000), (7, 0), (40, 3)])
-def test_groups_match_grouping_by_text(spark, monkeypatch, partitions, large):
+def test_groups_match_grouping_by_text(spark, monkeypatch, batch_rows, partitions, large):
     monkeypatch.setattr(exact_copies, "LARGE_GROUPS", large)
     docs = spark.createDataFrame(_rows(), "doc_id long, text string, row string, digest string").repartition(partitions)
     groups: dict[str, list[int]] = {}
