@@ -104,7 +104,7 @@ def normalize_text(text: str | Column) -> Column:
     NULL stays NULL; text that is only white space becomes ``''``.
     """
     collapsed = F.regexp_replace(_col(text), WHITE_SPACE + "+", " ")
-    return F.upper(F.regexp_replace(collapsed, r"^ | $", ""))
+    return F.upper(F.regexp_replace(collapsed, r"^ | \z", ""))
 
 
 def clean_zip(zip_code: str | Column = "DRVR_ZIP") -> Column:

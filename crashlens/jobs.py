@@ -16,17 +16,22 @@ from crashlens.plans import approx as Approx
 from crashlens.plans import circumstances as Circumstances
 from crashlens.plans import extracts as Extracts
 from crashlens.plans import facts as Facts
+from crashlens.plans import forecast as Forecast
 from crashlens.plans import graph as Graph
 from crashlens.plans import history as History
+from crashlens.plans import maintained as Maintained
 from crashlens.plans import quality as Q
 from crashlens.plans import report as Report
 from crashlens.plans import risk_factors as RiskFactors
 from crashlens.plans import risk_model as Risk
+from crashlens.plans import search as Search
+from crashlens.plans import sequences as Sequences
 from crashlens.plans import timeline as Time
 from crashlens.schema import TABLE_NAMES
 from crashlens.session import job_output_dir
 from crashlens.sources import ingest as Ingest
 from crashlens.sources.tables import Locations, read_table, read_tables, table_path
+from crashlens.streaming import alerts as StreamAlerts
 from crashlens.streaming import fatalities as StreamFatalities
 from crashlens.streaming import reports as StreamReports
 from crashlens.streaming import units as StreamUnits
@@ -376,6 +381,46 @@ def contributing_factor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Circumstances.contributing_factor_sets(*_read(spark, data_dir, "crash_units"))
 
 
+def units_known_at_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of a crash's units when each version of its report came in."""
+    return Sequences.units_known_at_report(*_read(spark, data_dir, "crash_reports", "crash_units"))
+
+
+# --- forecasts and searches ------------------------------------------------------------------------
+
+
+def county_crash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly crashes of each county, forecast for the latest year and the next; writes the latest year's error."""
+    forecasts = Forecast.county_crash_forecast(*_read(spark, data_dir, "crash_reports"))
+    folder = job_output_dir(spark, "county_crash_forecast", data_dir)
+    forecasts.write.mode("overwrite").parquet(f"{folder}/forecasts")
+    written = spark.read.schema(forecasts.schema).parquet(f"{folder}/forecasts")
+    Forecast.forecast_error(written).write.mode("overwrite").parquet(f"{folder}/error")
+    return written
+
+
+def crash_frequency_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks between which the frequency of a county's crashes changed lastingly."""
+    return Forecast.crash_frequency_shifts(*_read(spark, data_dir, "crash_reports"))
+
+
+def crash_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes of a county that follow each other within 30 minutes, as the earlier may have caused the later."""
+    return Sequences.crash_series(*_read(spark, data_dir, "crash_reports"))
+
+
+def misread_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VINs that differ in one character, so one of them may be misread."""
+    return Search.misread_vins(*_read(spark, data_dir, "crash_units"))
+
+
+def narrative_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the word index of the narratives; return the reports that best tell of an odor of alcohol."""
+    folder = job_output_dir(spark, "narrative_search", data_dir)
+    Search.write_narrative_index(*_read(spark, data_dir, "crash_reports"), folder)
+    return Search.search_narratives(spark, folder, "odor of alcoholic beverage", 20)
+
+
 # --- jobs that write tables ------------------------------------------------------------------------
 
 
@@ -397,6 +442,17 @@ def crash_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ingest.crash_tables_ingest(spark, raw, job_output_dir(spark, "crash_tables_ingest", data_dir))
 
 
+def crash_tables_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven tables in folders by crash year; return rows and crashes of each."""
+    return Maintained.crash_tables_by_year(spark, read_tables(spark, data_dir), job_output_dir(spark, "crash_tables_by_year", data_dir))
+
+
+def crash_labels_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables with their labels in standard form; return what changed by column."""
+    tables = read_tables(spark, data_dir, Maintained.LABELLED_TABLES)
+    return Maintained.crash_labels_standardize(spark, tables, job_output_dir(spark, "crash_labels_standardize", data_dir))
+
+
 def crash_units_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each unit with the period in which it was the latest."""
     history = History.crash_units_history(*_read(spark, data_dir, "crash_units"))
@@ -439,6 +495,12 @@ def male_fatality_crashes_stream(spark: SparkSession, data_dir: str) -> DataFram
     return StreamFatalities.male_fatality_crashes_stream(spark, _stream_path(data_dir, "crash_persons"), base)
 
 
+def fatal_crash_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream crash_units and crash_reports into one table of alerts on fatal crashes; return it."""
+    sources = [_stream_path(data_dir, table) for table in ("crash_units", "crash_reports")]
+    return StreamAlerts.fatal_crash_alerts_stream(spark, *sources, job_output_dir(spark, "fatal_crash_alerts_stream", data_dir))
+
+
 # --- outcome breakdowns ------------------------------------------------------------------------------
 
 

@@ -22,7 +22,7 @@ def upsert_by_key(updates: DataFrame, target: str, keys: Sequence[str], version:
     latest_per_key(updates, keys, version).write.mode("append").parquet(target)
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """All rows stored at ``path``, or none if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
