@@ -18,8 +18,10 @@ share of the shingle space, with allowance for four standard deviations of what
 Each key first offers only pairs with the set that shares most, mostly the original of its copies, so a
 thousand near-copies give a thousand pairs. Keys whose sets are still in different groups after
 that are searched in full, each pair by the smallest key that it shares. Where such a key has very many
-sets, as a popular passage or an original with changes of about a fifth has, single shingles
-find the pairs: two linked sets share one among the few that are rarest in each.
+sets, it is passed over. Sets have a few spare keys, so that linked ones share that many more, and only
+sets with more crowded keys than spare ones can be linked by crowded keys alone. For these, mostly copies with
+changes of about a fifth, single shingles find the pairs: two linked sets share one among the few
+that are rarest in each.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ BAND_SHINGLES = 128
 SKETCH_WORDS = 16
 DEVIATIONS = 4
 COMMON_SETS = 128
+SPARE_KEYS = 12
 SENT_IDS = 500_000
 _U = np.uint64
 
@@ -70,9 +73,10 @@ def bands(size: int) -> tuple[int, int]:
     return size.bit_length(), (size * 5 // 4).bit_length()
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """The join keys of one set: two linked sets have at least one in common."""
-    return np.concatenate([_keys_in_band(shingles, band) for band in sorted({*bands(len(shingles))})])
+def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, int]:
+    """The join keys of one set, and its spare ones: two linked sets have one more than that in common."""
+    found = [_keys_in_band(shingles, band) for band in sorted({*bands(len(shingles))})]
+    return np.concatenate([keys for keys, _ in found]), min(spare for _, spare in found)
 
 
 def halvings(band: int) -> int:
@@ -80,7 +84,7 @@ def halvings(band: int) -> int:
     return max(0, band - BAND_SHINGLES.bit_length())
 
 
-def _keys_in_band(shingles: np.ndarray, band: int) -> np.ndarray:
+def _keys_in_band(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
     share = 2 ** halvings(band)
     seen, differ = shingles, may_differ(len(shingles))
     if share > 1:
@@ -92,11 +96,11 @@ def _keys_in_band(shingles: np.ndarray, band: int) -> np.ndarray:
     salt = mix(np.array([band], _U))
     parity = np.bitwise_xor.reduceat(mix(seen + salt), first) if len(first) else np.empty(0, _U)
     keys, strength = mix(parity + part[first]), np.diff(np.append(first, len(seen)))
-    strongest = keys[np.lexsort((keys, -strength))[: differ + 1]]
+    strongest = keys[np.lexsort((keys, -strength))[: differ + 1 + SPARE_KEYS]]
     if len(first) > differ:
-        return strongest
+        return strongest, len(strongest) - differ - 1
     # Too few parts for the pigeonhole principle: here single shingles are keys as well.
-    return np.concatenate((strongest, np.sort(mix(seen ^ ~salt))[: differ + 1]))
+    return np.concatenate((strongest, np.sort(mix(seen ^ ~salt))[: differ + 1])), 0
 
 
 def sketch(shingles: np.ndarray, band: int) -> np.ndarray:
@@ -108,13 +112,13 @@ def sketch(shingles: np.ndarray, band: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, set_id, size, keys, sketch, upper_sketch) for every row.
+    """(doc_id, set_id, size, spare, keys, sketch, upper_sketch) for every row.
 
     ``set_id`` is the same for equal sets, and null for an empty set or a null ``doc_id``.
     ``upper_sketch`` is for the next size band, and null if no linked set is that large.
     """
     longs = T.ArrayType(T.LongType())
-    fields = {"set_id": T.LongType(), "size": T.LongType(), "keys": longs, "sketch": longs, "upper_sketch": longs}
+    fields = {"set_id": T.LongType(), "size": T.LongType(), "spare": T.IntegerType(), "keys": longs, "sketch": longs, "upper_sketch": longs}
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, k) for n, k in fields.items())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +126,12 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             for part, texts in blocks(batch, "text"):
                 sets = shingle_sets(texts)
                 named = [bool(len(s)) and ok for s, ok in zip(sets, part.column(0).is_valid().to_pylist(), strict=True)]
+                keys = [band_keys(s) if n else (np.empty(0, _U), 0) for s, n in zip(sets, named, strict=True)]
                 columns = [
                     pa.array([set_id(s) if n else None for s, n in zip(sets, named, strict=True)], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([band_keys(s).view(np.int64) if n else [] for s, n in zip(sets, named, strict=True)], pa.list_(pa.int64())),
+                    pa.array([spare for _, spare in keys], pa.int32()),
+                    pa.array([k.view(np.int64) for k, _ in keys], pa.list_(pa.int64())),
                     pa.array([sketch(s, bands(len(s))[0]) for s in sets], pa.list_(pa.int64())),
                     pa.array([sketch(s, bands(len(s))[1]) if len({*bands(len(s))}) > 1 else None for s in sets], pa.list_(pa.int64())),
                 ]
@@ -187,28 +193,32 @@ def _groups(links: DataFrame) -> DataFrame:
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
-    """(key, set_id, pivot) for the keys that several sets have, without keys that the same sets share as another.
+    """(key, alike, set_id, pivot) for the keys that several sets have.
 
+    Of keys that the same sets share, one is kept; ``alike`` is their number.
     ``pivot`` is the set of the key that shares its keys with most others.
     """
     by_key = keys.repartition("key")
     members = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("first"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("second"))
     repeated = by_key.groupBy("key").agg(members.alias("members")).where("members.n > 1")
     rows = materialize(by_key.join(repeated, "key"))
-    kept = rows.groupBy("members").agg(F.min("key").alias("key")).select("key")
+    kept = rows.groupBy("members").agg(F.min("key").alias("key"), (F.count("*") / F.first("members.n")).cast("long").alias("alike"))
     weights = rows.groupBy("set_id").agg(F.sum("members.n").alias("weight"))
-    weighted = materialize(rows.select("key", "set_id").join(kept, "key").join(weights, "set_id"))
+    weighted = materialize(rows.select("key", "set_id").join(kept.drop("members"), "key").join(weights, "set_id"))
     pivots = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("most"))
-    return weighted.select("key", "set_id").join(pivots.select("key", F.col("most.set_id").alias("pivot")), "key")
+    return weighted.select("key", "alike", "set_id").join(pivots.select("key", F.col("most.set_id").alias("pivot")), "key")
 
 
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share a key, are in different groups so far, and may be linked."""
     grouped = shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_keys = materialize(grouped.join(mixed.where("low < high").select("key", "n"), "key").select("key", "n", "set_id", "component"))
+    open_keys = grouped.join(mixed.where("low < high AND n > 2").select("key", "n"), "key")
+    open_keys = materialize(open_keys.select("key", "n", "alike", "set_id", "component"))
     common = F.col("n") > COMMON_SETS
-    return _pairs_of_keys(open_keys.where(~common), sets).unionByName(_pairs_of_rare_shingles(open_keys.where(common), sets, docs)).distinct()
+    crowded = open_keys.where(common).groupBy("set_id", "component").agg(F.sum("alike").alias("crowded"))
+    left = crowded.join(sets, "set_id").where("crowded > of.spare").select("set_id", "component")
+    return _pairs_of_keys(open_keys.where(~common), sets).unionByName(_pairs_of_rare_shingles(left, sets, docs)).distinct()
 
 
 def _pairs_of_keys(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -228,7 +238,7 @@ def _pairs_of_rare_shingles(members: DataFrame, sets: DataFrame, docs: DataFrame
     Sets of sizes m and n are linked if they have 4/9 (m + n) shingles or more in common. With
     the shingles of each in one order, fewer than the rest of each stand before the first common one.
     """
-    chosen = materialize(members.select("set_id", "component").distinct())
+    chosen = materialize(members)
     found = shingles_of(_texts_of(chosen.select("set_id"), sets, docs)).dropDuplicates(["set_id"]).join(chosen, "set_id")
     rows = materialize(found.select("set_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n"))
@@ -249,7 +259,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     described = materialize(describe_sets(docs))
     named = described.where("set_id IS NOT NULL")
-    details = F.struct("size", "sketch", "upper_sketch")
+    details = F.struct("size", "spare", "sketch", "upper_sketch")
     sets = materialize(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first(details).alias("of")))
     keys = named.select("set_id", "keys").dropDuplicates(["set_id"]).select("set_id", F.explode(F.array_distinct("keys")).alias("key"))
     shared = materialize(_shared_keys(keys))
