@@ -43,7 +43,10 @@ class RecurrentModel:
         return self
 
     def _windows(self, texts: Sequence[np.ndarray], n_lanes: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each window: previous classes, next classes, and the text that each step belongs to or -1."""
+        """For each window: previous classes, next classes, and the text that each step belongs to or -1.
+
+        The longest lanes come first, and a window leaves out the last ones once they have ended.
+        """
         n_lanes = max(1, min(n_lanes, len(texts)))
         lanes: list[list[int]] = [[] for _ in range(n_lanes)]
         loads = [(0, i) for i in range(n_lanes)]
@@ -52,7 +55,9 @@ class RecurrentModel:
             load, lane = loads[0]
             lanes[lane].append(k)
             heapreplace(loads, (load + len(texts[k]), lane))
-        steps = -(-max(load for load, _ in loads) // WINDOW) * WINDOW
+        loads.sort(reverse=True)
+        lanes, ends = [lanes[lane] for _, lane in loads], np.array([load for load, _ in loads])
+        steps = -(-ends[0] // WINDOW) * WINDOW
         before, after = np.zeros((steps, n_lanes), np.uint8), np.zeros((steps, n_lanes), np.uint8)
         owner = np.full((steps, n_lanes), -1, np.int32)
         for lane, members in enumerate(lanes):
@@ -63,7 +68,8 @@ class RecurrentModel:
                 before[at, lane], before[at + 1 : end, lane] = self.n_classes, texts[k][:-1]
                 at = end
         for at in range(0, steps, WINDOW):
-            yield before[at : at + WINDOW], after[at : at + WINDOW], owner[at : at + WINDOW]
+            part = slice(at, at + WINDOW), slice(0, np.count_nonzero(ends > at))
+            yield before[part], after[part], owner[part]
 
     def _read(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
         """States after each step, and what going back through them needs."""
@@ -91,7 +97,7 @@ class RecurrentModel:
         if not texts:
             return total
         for before, after, owner in self._windows(texts, n_lanes):
-            h = np.zeros((before.shape[1], self.state), np.float32) if isinstance(h, int) else h
+            h = np.zeros((before.shape[1], self.state), np.float32) if isinstance(h, int) else h[: before.shape[1]]
             states, _ = self._read(before, h)
             h = states[-1]
             found = self._log_shares(states)[np.arange(after.size), after.ravel()]
@@ -103,7 +109,7 @@ class RecurrentModel:
         """Read all sequences once, learning after every window."""
         adam, h = Adam(self.weights, rate), None
         for before, after, owner in self._windows(texts, n_lanes) if texts else ():
-            h = np.zeros((before.shape[1], self.state), np.float32) if h is None else h
+            h = np.zeros((before.shape[1], self.state), np.float32) if h is None else h[: before.shape[1]]
             states, trace = self._read(before, h)
             h = states[-1]
             real = (owner.ravel() >= 0).astype(np.float32)

@@ -59,9 +59,14 @@ def interleave(docs: DataFrame, key: str, source: str, n_shards: int, seed: int
     )
     ranked = ranked.withColumn("bucket", F.floor(F.col("fraction") * n_buckets))
     placed = _numbered(ranked, [], "bucket", ["fraction", "source", "rank"])
+    return cut_evenly(placed, total, n_shards).select("row.*", "shard", "slot")
+
+
+def cut_evenly(placed: DataFrame, total: int, n_shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows whose ``place`` counts from 0 to ``total`` less one."""
     shard = F.expr(f"CAST(place * {n_shards} div {max(total, 1)} AS INT)")
-    first = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
-    return placed.withColumn("shard", shard).select("row.*", "shard", (F.col("place") - first).alias("slot"))
+    first = F.expr(f"(CAST(shard AS BIGINT) * {total} + {n_shards - 1}) div {n_shards}")
+    return placed.withColumn("shard", shard).withColumn("slot", F.col("place") - first)
 
 
 def write_shards(sharded: DataFrame, path: str, tasks_per_shard: int = 1) -> None:

@@ -109,13 +109,13 @@ def fit_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def training_rounds(docs: DataFrame, rounds: int) -> list[DataFrame]:
-    """Deal the rows of every partition out in turn, so each row is in one round and equal texts are spread over all."""
-    numbered = docs.select("text", F.monotonically_increasing_id().alias("row"))
-    return [numbered.where(F.pmod("row", F.lit(rounds)) == turn).select("text") for turn in range(rounds)]
+    """Deal the rows out by a hash of their id, so each row is in one round and equal texts are spread over all."""
+    turns = F.pmod(F.xxhash64("doc_id"), F.lit(rounds))
+    return [docs.where(turns == turn).select("text") for turn in range(rounds)]
 
 
 def fit_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3) -> RecurrentModel:
-    """Train on all of ``docs``, each round on other rows of every partition."""
+    """Train on all of ``docs``, each round on other rows."""
     shared, model = docs.sparkSession.sparkContext.broadcast(vocabulary), RecurrentModel(N_CLASSES)
     for turn, part in enumerate(training_rounds(docs, rounds)):
         start, rate = model.vector(), 0.01 / 2**turn
