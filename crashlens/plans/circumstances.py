@@ -40,10 +40,11 @@ GROUP BY PRSN_ALC_RSLT_ID
 def speeding_excess_severity(charges: DataFrame, units: DataFrame, band: int = 10) -> DataFrame:
     """Per band of miles per hour over the limit, as citations state it: units, and those with injuries or deaths.
 
-    A charge such as ``52 MPH IN 35 MPH ZONE`` states an excess of 17. A unit
-    counts once, with its largest excess and its current version.
+    A charge such as ``52 MPH IN 35 MPH ZONE`` states an excess of 17. One with a number of
+    more than nine digits states none. A unit counts once, with its largest excess and its current version.
     """
-    driven, limit = (F.regexp_extract("CHARGE", STATED_SPEEDS, group).try_cast("bigint") for group in (1, 2))
+    speeds = [F.regexp_extract("CHARGE", STATED_SPEEDS, group).try_cast("bigint") for group in (1, 2)]
+    driven, limit = (F.when(speed < 1_000_000_000, speed) for speed in speeds)
     excess = charges.select(*UNIT_KEY, (driven - limit).alias("excess")).groupBy(*UNIT_KEY).agg(F.max("excess").alias("excess"))
     counts = units.select(*UNIT_KEY, "REPORTED_AT", "TOT_INJRY_CNT", "DEATH_CNT")
     cited = latest_per_key(counts, UNIT_KEY, "REPORTED_AT").join(excess.where("excess IS NOT NULL"), list(UNIT_KEY))

@@ -33,7 +33,7 @@ def test_factor_sets_of_an_empty_table(spark):
 
 
 def test_speeds_over_the_limit(spark):
-    texts = ["Speeding - 52 mph  in 35 MPH zone", "SPEEDING - 52 MPH IN 35 MPH ZONE", "30 MPH IN 35 MPH", "SPEEDING", None]
+    texts = ["Speeding - 52 mph  in 35 MPH zone", "SPEEDING - 52 MPH IN 35 MPH ZONE", "30 MPH IN 35 MPH", "SPEEDING", None, "99999999999 MPH IN 35 MPH"]
     charges = frame(spark, "unit_charges", [{"CRASH_ID": i, "UNIT_NBR": 1, "CHARGE": t} for i, t in enumerate(texts)])
     units = frame(spark, "crash_units", [unit(i, 1, DEATH_CNT=i) for i in range(len(texts))])
     rows = {r["excess_band"]: (r["units"], r["fatal_units"]) for r in circumstances.speeding_excess_severity(charges, units).collect()}
