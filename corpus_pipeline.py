@@ -26,14 +26,17 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return quality_rules.keep_passing(docs, quality_rules.fit_rules(docs, labels(spark, data_dir)))
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with the place of each row there: the same in every scan, and no other row's."""
+    return docs.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("_place"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near-copies: the smallest id, and of rows that share it the first.
 
-    Rows without an id or without words aren't compared and stay. ``docs`` must be read from
-    Parquet files: a row is known by its place there, which is the same in every scan.
+    Rows without an id or without words aren't compared and stay. ``docs`` must be read from Parquet files.
     """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    placed = docs.select("*", place.alias("_place"))
+    placed = _placed(docs)
     named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_place.file", "_place.row"))
     groups = near_copies.near_copy_groups(placed.select(named.alias("doc_id"), "text"))
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.struct("doc_id.file", "doc_id.row").alias("_place"))
@@ -50,8 +53,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and say for each piece of one in which sequence, and where there, it stands."""
-    return packing.pack(packing.cut_documents(docs, packing.tokenizer_path()))
+    """Tokenize the documents and say for each piece of one its ids, in which sequence it stands, and where there.
+
+    A null text is empty and has one id, the closing one. The ids join the pieces once
+    these are placed, so they don't travel through the packing. ``docs`` must be read from Parquet files.
+    """
+    placed = _placed(docs).select(F.struct("doc_id", "_place.file", "_place.row").alias("doc_id"), "text")
+    packed = packing.pack(packing.cut_documents(placed, packing.tokenizer_path()))
+    key = ["file", "row", "piece"]
+    ids = packing.cut_documents(placed, packing.tokenizer_path(), with_ids=True).select("doc_id.file", "doc_id.row", "piece", "ids")
+    pieces = packed.select("doc_id.*", *[c for c in packed.columns if c != "doc_id"])
+    return pieces.join(ids, key).drop("file", "row")
 
 
 STAGES = [
