@@ -240,10 +240,9 @@ def _pairs_of_rare_shingles(members: DataFrame, sets: DataFrame, docs: DataFrame
     """
     chosen = materialize(members)
     found = shingles_of(_texts_of(chosen.select("set_id"), sets, docs)).dropDuplicates(["set_id"]).join(chosen, "set_id")
-    rows = materialize(found.select("set_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    rows = found.select("set_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "shingle"))
-    ranked = rows.join(counts, "shingle").withColumn("place", place).where("n > 1 AND place <= size div 5 + 1")
+    ranked = rows.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).withColumn("place", place).where("n > 1 AND place <= size div 5 + 1")
     ranked = materialize(ranked.select("shingle", F.struct("set_id", "component", "size", "place").alias("of")))
     small, large = ranked.withColumnRenamed("of", "a").where("a.place <= a.size div 9 + 1"), ranked.withColumnRenamed("of", "b")
     sizes = "(a.size < b.size OR a.size = b.size AND a.set_id < b.set_id) AND 5 * a.size >= 4 * b.size"
