@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import analyses as A
 from crashlens.plans import approx as Approx
 from crashlens.plans import circumstances as Circumstances
+from crashlens.plans import courts as Courts
 from crashlens.plans import extracts as Extracts
 from crashlens.plans import facts as Facts
 from crashlens.plans import forecast as Forecast
 from crashlens.plans import graph as Graph
 from crashlens.plans import history as History
 from crashlens.plans import maintained as Maintained
+from crashlens.plans import places as Places
 from crashlens.plans import quality as Q
+from crashlens.plans import release as Release
 from crashlens.plans import report as Report
 from crashlens.plans import risk_factors as RiskFactors
 from crashlens.plans import risk_model as Risk
@@ -421,6 +424,37 @@ def narrative_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return Search.search_narratives(spark, folder, "odor of alcoholic beverage", 20)
 
 
+# --- places, courts and publication ------------------------------------------------------------------
+
+
+def road_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each crash with its road segment; return crashes and crash rate of every segment."""
+    locations, segments, reports = _read(spark, data_dir, "crash_locations", "road_segments", "crash_reports")
+    placed = Places.crash_segments(locations, segments)
+    folder = job_output_dir(spark, "road_crash_rates", data_dir)
+    placed.write.mode("overwrite").parquet(folder)
+    return Places.road_crash_rates(spark.read.schema(placed.schema).parquet(folder), segments, reports)
+
+
+def ambulance_post_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 sites for ambulance posts that reach the most crashes with grave injuries, in order of choice."""
+    return Places.ambulance_post_sites(*_read(spark, data_dir, "crash_locations", "crash_reports", "road_segments"))
+
+
+def citation_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of citations' court cases that end in each outcome within so many days, open cases allowed for."""
+    return Courts.citation_case_outcomes(*_read(spark, data_dir, "citation_cases", "unit_charges"))
+
+
+def person_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return person records in which at least ten look alike; write the persons at each level, withheld ones too."""
+    levels = Release.release_levels(*_read(spark, data_dir, "crash_persons"))
+    folder = job_output_dir(spark, "person_public_release", data_dir)
+    levels.where("detail_level IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/persons")
+    levels.groupBy("detail_level").count().write.mode("overwrite").parquet(f"{folder}/persons_by_level")
+    return spark.read.schema(levels.schema).parquet(f"{folder}/persons")
+
+
 # --- jobs that write tables ------------------------------------------------------------------------
 
 

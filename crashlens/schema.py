@@ -1,4 +1,4 @@
-"""Declared schemas of the seven crash tables.
+"""Declared schemas of the seven crash tables, and of others that some jobs join to them.
 
 Column names, order and types follow the extract's data dictionary. Every
 column is nullable; which columns must be present to load a row is decided by
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 _S = T.StringType()
 _I = T.IntegerType()
 _L = T.LongType()
+_D = T.DoubleType()
 _TS = T.TimestampType()
 
 
@@ -108,6 +109,29 @@ TABLES: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
+# Tables from other offices: where crashes happened, the roads, and the courts' cases.
+RELATED_TABLES: dict[str, T.StructType] = {
+    "crash_locations": _schema(("CRASH_ID", _L), ("LATITUDE", _D), ("LONGITUDE", _D)),
+    "road_segments": _schema(
+        ("SEGMENT_ID", _L),
+        ("ROAD_ID", _L),
+        ("FROM_LAT", _D),
+        ("FROM_LON", _D),
+        ("TO_LAT", _D),
+        ("TO_LON", _D),
+        ("DAILY_TRAFFIC", _I),
+    ),
+    "citation_cases": _schema(
+        ("CASE_ID", _L),
+        ("CRASH_ID", _L),
+        ("CITATION_NBR", _S),
+        ("FILED_AT", _TS),
+        ("DISPOSED_AT", _TS),
+        ("DISPOSITION_ID", _S),
+        ("FINE_CENTS", _L),
+    ),
+}
+
 # Columns without which a row cannot be placed in the crash/unit/person hierarchy.
 KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "crash_reports": ("CRASH_ID", "RPT_VERSION"),
@@ -117,6 +141,9 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "unit_endorsements": ("CRASH_ID", "UNIT_NBR"),
     "unit_restrictions": ("CRASH_ID", "UNIT_NBR"),
     "crash_damages": ("CRASH_ID",),
+    "crash_locations": ("CRASH_ID",),
+    "road_segments": ("SEGMENT_ID",),
+    "citation_cases": ("CASE_ID",),
 }
 
 # A vehicle or other unit within a crash.
@@ -128,6 +155,6 @@ PERSON_KEY: tuple[str, ...] = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 def schema_of(table: str) -> T.StructType:
     """Declared schema of ``table``; unknown names raise ``KeyError``."""
     try:
-        return TABLES[table]
+        return TABLES.get(table) or RELATED_TABLES[table]
     except KeyError:
-        raise KeyError(f"unknown crash table {table!r}; known: {', '.join(TABLE_NAMES)}") from None
+        raise KeyError(f"unknown crash table {table!r}; known: {', '.join([*TABLES, *RELATED_TABLES])}") from None

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from crashlens.schema import TABLE_NAMES
+from crashlens.schema import RELATED_TABLES, TABLES
 from crashlens.session import build_session
 
 
@@ -53,10 +53,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the seven crash tables of ``folder`` as views."""
+    """DuckDB connection with the crash tables and those joined to them of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
+    for t in [*TABLES, *RELATED_TABLES]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
