@@ -7,8 +7,8 @@ takes its label's label), until no label changes. Every label is a node of
 the same component and never grows, so the fixpoint labels each component by
 its smallest node; pointer jumping makes long chains settle in a number of
 rounds near the logarithm of their length. Every step
-is a distributed aggregation; the driver only sees the count of changed
-labels. Each round's labels are written as a reliable checkpoint (in the shared
+is a distributed aggregation; the driver only sees whether any label
+changed. Each round's labels are written as a reliable checkpoint (in the shared
 checkpoint folder), so lineage stays one round long and a lost executor
 recomputes at most one round.
 """
@@ -46,22 +46,15 @@ def connected_components(
             .agg(F.min("entity_label").alias("offer"))
         )
         stepped = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "node", F.col("label").alias("before"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
         # Pointer jumping: a node's label is itself a node of the same component, so taking that
         # node's label (from the previous, checkpointed round) too shortens label chains fast.
         jumped = stepped.alias("n").join(labels.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-        updated = jumped.select(
-            F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label")
-        )
-        updated = updated.checkpoint()
-        changed = (
-            updated.withColumnRenamed("label", "new_label")
-            .join(labels, "node")
-            .where(F.col("new_label") != F.col("label"))
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        shorter = F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label")))
+        updated = jumped.select("n.node", "n.before", shorter.alias("label")).checkpoint()
+        settled = updated.where("label != before").isEmpty()
+        labels = updated.drop("before")
+        if settled:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not settle within {max_iterations} iterations")
