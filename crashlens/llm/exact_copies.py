@@ -57,6 +57,11 @@ def merge_runs(entries: DataFrame, n_runs: int) -> DataFrame:
     return merged.drop("run")
 
 
+def large_groups(groups: DataFrame, most: int) -> DataFrame:
+    """The ``most`` largest of ``groups``. Digests decide between equal sizes, so that it is the same ones in every run."""
+    return groups.orderBy(F.desc("size"), "digest", "length").limit(most)
+
+
 def copy_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
@@ -76,7 +81,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     groups = materialize(merge_runs(entries, n_runs).withColumnRenamed("row", "keep"))
 
     # Large groups are few, so they are sent to their rows; the rows of the others meet their group by digest.
-    large = groups.orderBy(F.desc("size")).limit(LARGE_GROUPS)
+    # They are looked up twice, and a group that isn't the same both times would lose its rows or repeat them.
+    large = large_groups(groups, LARGE_GROUPS)
     key = ["digest", "length"]
     sent = rows.join(F.broadcast(large), key, "left")
     others = sent.where("keep IS NULL").select("digest", "length", "row").join(groups, key)

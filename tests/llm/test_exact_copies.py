@@ -46,5 +46,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert all(r.doc_id == r.keep_id for r in found if r.kept)
 
 
+def test_groups_of_one_size_are_chosen_alike_in_any_order(spark):
+    groups = [(bytes([i]), 1, 1 + (i == 7)) for i in range(100)]
+    chosen = []
+    for order in (groups, groups[::-1]):
+        rows = spark.createDataFrame(order, "digest binary, length int, size long").coalesce(1)
+        chosen.append({bytes(r.digest) for r in exact_copies.large_groups(rows, 10).collect()})
+    assert chosen[0] == chosen[1] and bytes([7]) in chosen[0]
+
+
 def test_no_documents(spark):
     assert exact_copies.copy_groups(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
