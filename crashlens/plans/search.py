@@ -11,7 +11,6 @@ from crashlens.operators import top_k_with_ties
 from crashlens.plans.timeline import current_reports
 
 WORD_FOLDERS = 64
-TASKS_PER_FOLDER = 4
 VIN_LENGTH = 17
 NO_MAKE = ("NA", "UNKNOWN")
 POSTING = "word string, CRASH_ID long, count long, length int"
@@ -22,6 +21,20 @@ def _words(text: str | Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"(\p{L}+)")), F.upper)
 
 
+def _with_counts(narratives: DataFrame) -> DataFrame:
+    """(CRASH_ID, length, word, count) from narratives given as ``words``: each word of one once.
+
+    Equal words stand together once they are sorted, so they are counted where each run of them ends.
+    No narrative waits for another one, and a task holds a single one at a time.
+    """
+    word = lambda place: F.get("words", place - 1)
+    size = F.size("words")
+    ordered = narratives.select("CRASH_ID", F.array_sort("words").alias("words"))
+    ends = F.filter(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), lambda i: word(i).isNotNull() & ~word(i).eqNullSafe(word(i + 1)))
+    counted = F.transform("ends", lambda end, k: F.struct(word(end).alias("word"), (end - F.coalesce(F.get("ends", k - 1), F.lit(0))).cast("long").alias("count")))
+    return ordered.withColumn("ends", ends).select("CRASH_ID", size.alias("length"), F.inline(counted))
+
+
 def _folder(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(WORD_FOLDERS)).cast("int")
 
@@ -30,12 +43,10 @@ def write_narrative_index(reports: DataFrame, path: str) -> None:
     """Write which crashes' narratives hold which words: (word, CRASH_ID, count, length), and totals beside it.
 
     Words are dealt to folders by their hash and sorted there, so a search opens few files and few blocks of
-    them. Several tasks share a folder, as some words are in nearly every narrative.
+    them. Folders that grow large are shared by several tasks, as some words are in nearly every narrative.
     """
     told = current_reports(reports, ["NARRATIVE"]).where(F.col("NARRATIVE").isNotNull()).select("CRASH_ID", _words("NARRATIVE").alias("words"))
-    words = told.select("CRASH_ID", F.size("words").alias("length"), F.explode("words").alias("word"))
-    counts = words.groupBy("CRASH_ID", "length", "word").agg(F.count("*").alias("count")).withColumn("folder", _folder(F.col("word")))
-    dealt = counts.repartition("folder", F.pmod(F.xxhash64("CRASH_ID"), F.lit(TASKS_PER_FOLDER)))
+    dealt = _with_counts(told).withColumn("folder", _folder(F.col("word"))).hint("rebalance", "folder")
     dealt.sortWithinPartitions("folder", "word").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/words")
     totals = told.agg(F.count("*").alias("narratives"), F.coalesce(F.sum(F.size("words")), F.lit(0)).alias("words"))
     totals.write.mode("overwrite").parquet(f"{path}/totals")

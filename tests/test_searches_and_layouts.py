@@ -87,6 +87,15 @@ def test_a_placeholder_vin_makes_no_pairs_of_its_own(spark):
     }
 
 
+def test_words_are_counted_within_their_narrative(spark):
+    told = {1: ["B", "A", "B"], 2: [], 3: ["É"] * 3, 4: ["A"]}
+    counts = search._with_counts(spark.createDataFrame(list(told.items()), "CRASH_ID long, words array<string>"))
+    expected = {(crash, len(words), w, words.count(w)) for crash, words in told.items() for w in words}
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(expected)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_series_go_on_over_midnight(spark):
     def report(crash: int, minutes: float, county: str | None = "A") -> dict:
         return {"CRASH_ID": crash, "RPT_VERSION": 1, "CNTY_NAME": county, "CRASH_TS": T0 + dt.timedelta(minutes=minutes)}
