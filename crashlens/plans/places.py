@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.utc import utc_date
 from crashlens.operators.joins import salted_inner_join
-from crashlens.operators.near import CELL, distance_to_line, ground_distance, with_cell, with_cells_near
+from crashlens.operators.near import CELL, DEGREE_M, distance_to_line, ground_distance, with_cell, with_cells_near
 from crashlens.plans.timeline import current_reports
 from crashlens.session import shared_root
 
@@ -81,6 +81,20 @@ UNION ALL SELECT NULL, NULL, NULL, crashes, fatal_crashes, NULL FROM counts WHER
 """
 
 
+def _reached(lat: Column, lon: Column, reach_m: float) -> Column:
+    return ground_distance(lat, lon, F.col("LATITUDE"), F.col("LONGITUDE"), lat) <= reach_m
+
+
+def reached_again(crashes: DataFrame, sites: DataFrame, post_lat: float, reach_m: float) -> DataFrame:
+    """Each of ``crashes``, which a post at the latitude ``post_lat`` reaches, with every site that reaches it too.
+
+    Such sites are within twice the reach of the post. They are shuffled: sent through the driver, they
+    would add up over all posts.
+    """
+    near = sites.where(F.abs(F.col("FROM_LAT") - post_lat) <= 2.002 * reach_m / DEGREE_M + 1e-9)
+    return crashes.join(near.hint("merge"), CELL).where(_reached(F.col("FROM_LAT"), F.col("FROM_LON"), reach_m))
+
+
 def ambulance_post_sites(locations: DataFrame, reports: DataFrame, segments: DataFrame, posts: int = 25, reach_m: float = 3000.0) -> DataFrame:
     """Sites for ambulance posts, each reaching the most crashes with grave injuries that no earlier one reaches.
 
@@ -97,7 +111,7 @@ def ambulance_post_sites(locations: DataFrame, reports: DataFrame, segments: Dat
     sites = with_cells_near(starts, SITE, reach_m, 2 * reach_m).checkpoint()
 
     def reached(lat, lon):
-        return ground_distance(lat, lon, F.col("LATITUDE"), F.col("LONGITUDE"), lat) <= reach_m
+        return _reached(lat, lon, reach_m)
 
     def count_by_site(crashes: DataFrame) -> DataFrame:
         met = salted_inner_join(crashes, sites, CELL).where(reached(F.col("FROM_LAT"), F.col("FROM_LON")))
@@ -112,8 +126,7 @@ def ambulance_post_sites(locations: DataFrame, reports: DataFrame, segments: Dat
         covered += best["n"]
         chosen.append((len(chosen) + 1, best["SEGMENT_ID"], best["n"], covered / total))
         here = reached(F.lit(best["FROM_LAT"]), F.lit(best["FROM_LON"]))
-        lost = points.where(here).join(sites, CELL).where(reached(F.col("FROM_LAT"), F.col("FROM_LON")))
-        lost = lost.select("SEGMENT_ID", "FROM_LAT", "FROM_LON", (-F.col("n")).alias("n"))
+        lost = reached_again(points.where(here), sites, best["FROM_LAT"], reach_m).select("SEGMENT_ID", "FROM_LAT", "FROM_LON", (-F.col("n")).alias("n"))
         gains = gains.unionByName(lost).groupBy("SEGMENT_ID", "FROM_LAT", "FROM_LON").agg(F.sum("n").alias("n")).checkpoint()
         points = points.where(~here)
     return spark.createDataFrame(chosen, "post_nbr int, SEGMENT_ID long, crashes_added long, reached_share double")

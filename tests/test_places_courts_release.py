@@ -95,6 +95,15 @@ def test_posts_are_those_of_a_plain_search(spark, posts):
     assert [r.reached_share for r in found.collect()] == pytest.approx([e[3] for e in expected])
 
 
+def test_sites_around_a_post_are_not_sent_through_the_driver(spark):
+    crashes = spark.createDataFrame([(0, 0, 31.0, -97.0, 2)], "cell_row long, cell_col long, LATITUDE double, LONGITUDE double, n long")
+    rows = [(1, 0, 0, 31.02, -97.0), (2, 0, 0, 31.03, -97.0), (3, 0, 0, 32.0, -97.0), (4, 0, 1, 31.0, -97.0)]
+    sites = spark.createDataFrame(rows, "SEGMENT_ID long, cell_row long, cell_col long, FROM_LAT double, FROM_LON double")
+    again = places.reached_again(crashes, sites, 30.98, 3000.0)
+    assert [r.SEGMENT_ID for r in again.collect()] == [1]
+    assert "BroadcastExchange" not in again._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_grave_crash_needs_no_post(spark):
     none = [frame(spark, t, []) for t in ("crash_locations", "crash_reports", "road_segments")]
     assert places.ambulance_post_sites(*none).collect() == []
