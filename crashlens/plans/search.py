@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators import top_k_with_ties
@@ -12,6 +12,7 @@ from crashlens.plans.timeline import current_reports
 
 WORD_FOLDERS = 64
 VIN_LENGTH = 17
+VIN_PARTS = ((1, 5), (6, 4), (10, 4), (14, 4))
 NO_MAKE = ("NA", "UNKNOWN")
 POSTING = "word string, CRASH_ID long, count long, length int"
 
@@ -89,27 +90,36 @@ SELECT CRASH_ID, CAST(RANK() OVER (ORDER BY score DESC) AS INTEGER) AS match_ran
 def misread_vins(units: DataFrame) -> DataFrame:
     """Pairs of VINs that differ in one character, with how often each is recorded and whether a make is on both.
 
-    Every VIN is entered once for each place with that place left out. VINs that meet there differ in
-    nothing else, so no more of them meet than there are characters, whatever placeholders the table holds.
+    Every VIN is entered once for each of four parts with that part left out. VINs that meet there differ only in
+    that part, and those that still meet with one more place of it left out differ in nothing else. So no more of
+    them meet than there are characters, whatever placeholders the table holds.
     """
     rows = units.where(F.char_length("VIN") == VIN_LENGTH).select("VIN", "CRASH_ID", "VEH_MAKE_ID")
     make = F.when(~F.col("VEH_MAKE_ID").isin(*NO_MAKE), F.col("VEH_MAKE_ID"))
     per_crash = rows.groupBy("VIN", "CRASH_ID").agg(F.collect_set(make).alias("makes"))
     vins = per_crash.groupBy("VIN").agg(F.count("CRASH_ID").alias("crashes"), F.array_distinct(F.flatten(F.collect_set("makes"))).alias("makes"))
-    places = F.explode(F.sequence(F.lit(1), F.lit(VIN_LENGTH))).alias("position")
-    entries = vins.select("VIN", places).select(
-        "position",
-        F.expr("concat(left(VIN, position - 1), substring(VIN, position + 1))").alias("rest"),
-        F.expr("substring(VIN, position, 1)").alias("character"),
+    parts = [
+        F.struct(F.lit(start).alias("start"), F.expr(f"concat(left(VIN, {start - 1}), substring(VIN, {start + size}))").alias("rest"), F.substring("VIN", start, size).alias("part"))
+        for start, size in VIN_PARTS
+    ]
+    entries = vins.select(F.inline(F.array(*parts)))
+    alike = entries.withColumn("n", F.count("*").over(Window.partitionBy("start", "rest"))).where("n > 1")
+    places = alike.select("start", "rest", "part", F.explode(F.sequence(F.lit(1), F.char_length("part"))).alias("place")).select(
+        "start",
+        "rest",
+        "place",
+        F.expr("concat(left(part, place - 1), substring(part, place + 1))").alias("others"),
+        F.expr("substring(part, place, 1)").alias("character"),
     )
-    met = entries.groupBy("position", "rest").agg(F.sort_array(F.collect_list("character")).alias("characters")).where(F.size("characters") > 1)
+    met = places.groupBy("start", "rest", "place", "others").agg(F.sort_array(F.collect_list("character")).alias("characters")).where(F.size("characters") > 1)
     first = met.select("*", F.explode("characters").alias("one"))
     pairs = first.select("*", F.explode("characters").alias("other")).where("one < other")
 
     def vin(character: str) -> Column:
-        return F.expr(f"concat(left(rest, position - 1), {character}, substring(rest, position))")
+        part = f"left(others, place - 1), {character}, substring(others, place)"
+        return F.expr(f"concat(left(rest, start - 1), {part}, substring(rest, start))")
 
-    named = pairs.select(vin("one").alias("vin_1"), vin("other").alias("vin_2"), "position")
+    named = pairs.select(vin("one").alias("vin_1"), vin("other").alias("vin_2"), (F.col("start") + F.col("place") - 1).alias("position"))
     one, other = (vins.select(F.col("VIN").alias(f"vin_{i}"), F.col("crashes").alias(f"crashes_{i}"), F.col("makes").alias(f"makes_{i}")) for i in (1, 2))
     same_make = F.arrays_overlap("makes_1", "makes_2").alias("same_make")
     return named.join(one, "vin_1").join(other, "vin_2").select("vin_1", "vin_2", "position", "crashes_1", "crashes_2", same_make)

@@ -87,6 +87,15 @@ def test_a_placeholder_vin_makes_no_pairs_of_its_own(spark):
     }
 
 
+def test_vins_are_shuffled_by_parts_not_by_places(spark):
+    base = "ABCDEFGHIJKLMNOPQ"
+    changed = [base[:i] + "9" + base[i + 1 :] for i in range(17)]
+    pairs = search.misread_vins(frame(spark, "crash_units", [unit(i, 1, VIN=v) for i, v in enumerate([base, *changed])]))
+    assert sorted((r.vin_1, r.vin_2, r.position) for r in pairs.collect()) == sorted((v, base, i + 1) if v < base else (base, v, i + 1) for i, v in enumerate(changed))
+    shuffles = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("position" in line or "place" in line for line in shuffles)
+
+
 def test_words_are_counted_within_their_narrative(spark):
     told = {1: ["B", "A", "B"], 2: [], 3: ["É"] * 3, 4: ["A"]}
     counts = search._with_counts(spark.createDataFrame(list(told.items()), "CRASH_ID long, words array<string>"))
