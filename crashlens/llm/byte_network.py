@@ -9,8 +9,11 @@ monotonous one; the mean or the maximum of the chunks' logits gives one probabil
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -34,7 +37,35 @@ class Adam:
             self.weights[k] -= self.rate * first / (np.sqrt(second) + 1e-7)
 
 
-class ByteNetwork:
+class Network:
+    """What numpy networks have in common: ``weights``, a dict of float32 arrays."""
+
+    weights: dict[str, np.ndarray]
+
+    def vector(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def with_vector(self, values: np.ndarray) -> Self:
+        """Take all weights from one array."""
+        at = 0
+        for name, w in self.weights.items():
+            self.weights[name] = np.array(values[at : at + w.size], dtype=np.float32).reshape(w.shape)
+            at += w.size
+        return self
+
+
+def mean_weights(trained: DataFrame) -> tuple[np.ndarray, int]:
+    """The mean of networks that tasks trained apart, each weighing what it has ``seen``, and the sum of that.
+
+    ``trained`` has the columns ``seen`` and ``weights``; without rows, the mean is empty.
+    """
+    each = trained.select("seen", F.posexplode("weights").alias("at", "weight"))
+    means = each.groupBy("at").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("mean"), F.sum("seen").alias("seen")).toPandas()
+    return means.sort_values("at")["mean"].to_numpy(), int(means["seen"].max()) if len(means) else 0
+
+
+class ByteNetwork(Network):
     """Probability that a text is of class 1.
 
     ``chunk`` bytes are pooled together and successive chunks share ``overlap`` bytes.

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.llm.byte_network import mean_weights
 from crashlens.llm.quality_classifier import held_out
 from crashlens.llm.recurrent_model import RecurrentModel
 from crashlens.llm.texts import LOWER_CASE, WHITE_SPACE, blocks, documents, joined, materialize, word_hashes
@@ -130,11 +131,9 @@ def fit_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 3) -> Recur
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([local.vector()], pa.list_(pa.float32()))], ["seen", "weights"])
 
-        trained = part.mapInArrow(train, "seen long, weights array<float>")
-        each = trained.select("seen", F.posexplode("weights").alias("at", "weight"))
-        means = each.groupBy("at").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("mean")).toPandas()
-        if len(means):
-            model.with_vector(means.sort_values("at")["mean"].to_numpy())
+        mean, seen = mean_weights(part.mapInArrow(train, "seen long, weights array<float>"))
+        if seen:
+            model.with_vector(mean)
     return model
 
 
