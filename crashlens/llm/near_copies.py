@@ -46,6 +46,8 @@ DEVIATIONS = 4
 COMMON_SETS = 128
 SPARE_KEYS = 12
 SENT_IDS = 500_000
+# Hashes take several times the memory of their texts, and joins need most of an executor's.
+BLOCK_BYTES = 1 << 19
 _U = np.uint64
 
 
@@ -123,7 +125,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in blocks(batch, "text"):
+            for part, texts in blocks(batch, "text", BLOCK_BYTES):
                 sets = shingle_sets(texts)
                 named = [bool(len(s)) and ok for s, ok in zip(sets, part.column(0).is_valid().to_pylist(), strict=True)]
                 keys = [band_keys(s) if n else (np.empty(0, _U), 0) for s, n in zip(sets, named, strict=True)]
@@ -149,7 +151,7 @@ def shingles_of(docs: DataFrame) -> DataFrame:
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in blocks(batch, "text"):
+            for _, texts in blocks(batch, "text", BLOCK_BYTES):
                 sets = shingle_sets(texts)
                 ids = pa.array([set_id(s) for s in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays([ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
