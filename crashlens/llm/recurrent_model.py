@@ -12,12 +12,13 @@ from heapq import heapify, heapreplace
 
 import numpy as np
 
-from crashlens.llm.byte_network import Adam, sigmoid
+from crashlens.llm.byte_network import Adam, Network
 
 WINDOW = 32
+LARGEST_EXPONENT = np.float32(30)
 
 
-class RecurrentModel:
+class RecurrentModel(Network):
     """Predicts the next class from the state; ``n_classes`` also stands for the beginning of a text."""
 
     def __init__(self, n_classes: int, state: int = 32, seed: int = 3):
@@ -30,18 +31,6 @@ class RecurrentModel:
             "bias": np.zeros(n_classes, dtype=np.float32),
         }
 
-    def vector(self) -> np.ndarray:
-        """All weights in one array."""
-        return np.concatenate([w.ravel() for w in self.weights.values()])
-
-    def with_vector(self, values: np.ndarray) -> RecurrentModel:
-        """Take all weights from one array."""
-        at = 0
-        for name, w in self.weights.items():
-            self.weights[name] = np.asarray(values[at : at + w.size], dtype=np.float32).reshape(w.shape)
-            at += w.size
-        return self
-
     def _windows(self, texts: Sequence[np.ndarray], n_lanes: int) -> Iterator[tuple[np.ndarray, ...]]:
         """For each window: previous classes, next classes, and the text that each step belongs to or -1.
 
@@ -71,25 +60,38 @@ class RecurrentModel:
             part = slice(at, at + WINDOW), slice(0, np.count_nonzero(ends > at))
             yield before[part], after[part], owner[part]
 
-    def _read(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """States after each step, and what going back through them needs."""
-        s, inputs, u = self.state, self.weights["input"][before], self.weights["recurrent"]
-        states, trace = np.empty((*before.shape, s), np.float32), []
-        for t in range(len(before)):
-            h = np.where((before[t] == self.n_classes)[:, None], np.float32(0), h)
-            inner = h @ u
-            gates = sigmoid(inputs[t][:, : 2 * s] + inner[:, : 2 * s])
-            keep, reset = gates[:, :s], gates[:, s:]
-            new = np.tanh(inputs[t][:, 2 * s :] + reset * inner[:, 2 * s :])
-            trace.append((h, keep, reset, new, inner[:, 2 * s :]))
-            h = new + keep * (h - new)
-            states[t] = h
-        return states, trace
-
-    def _log_shares(self, states: np.ndarray) -> np.ndarray:
-        logits = states.reshape(-1, self.state) @ self.weights["out"] + self.weights["bias"]
+    def _read(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """States after each step; and for going back through them the states before, gates, new values and what these took from the state."""
+        s, begins = self.state, before == self.n_classes
+        # Gates are logistic functions, whose exponent is the negative sum.
+        to_gates, to_new = -self.weights["recurrent"][:, : 2 * s], self.weights["recurrent"][:, 2 * s :].copy()
+        gates_in, new = (-self.weights["input"][:, : 2 * s]).take(before, axis=0), self.weights["input"][:, 2 * s :].take(before, axis=0)
+        states, earlier, inner = (np.empty((*before.shape, s), np.float32) for _ in range(3))
+        for t, some in enumerate(begins.any(axis=1)):
+            earlier[t] = h
+            if some:
+                earlier[t, begins[t]] = 0
+            gates = gates_in[t]
+            gates += earlier[t] @ to_gates
+            np.minimum(gates, LARGEST_EXPONENT, out=gates)
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            np.matmul(earlier[t], to_new, out=inner[t])
+            new[t] += gates[:, s:] * inner[t]
+            np.tanh(new[t], out=new[t])
+            h = np.subtract(earlier[t], new[t], out=states[t])
+            h *= gates[:, :s]
+            h += new[t]
+        return states, (earlier, gates_in, new, inner)
+
+    def _shares(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each state: the classes' logits, the powers of e to them, and the sum of these."""
+        logits = states.reshape(-1, self.state) @ self.weights["out"]
+        logits += self.weights["bias"]
         logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        powers = np.exp(logits)
+        return logits, powers, powers.sum(axis=1)
 
     def log_likelihoods(self, texts: Sequence[np.ndarray], n_lanes: int = 256) -> np.ndarray:
         """Natural log of each class sequence's probability; no sequence may be empty."""
@@ -100,7 +102,8 @@ class RecurrentModel:
             h = np.zeros((before.shape[1], self.state), np.float32) if isinstance(h, int) else h[: before.shape[1]]
             states, _ = self._read(before, h)
             h = states[-1]
-            found = self._log_shares(states)[np.arange(after.size), after.ravel()]
+            logits, _, total_power = self._shares(states)
+            found = logits[np.arange(after.size), after.ravel()] - np.log(total_power)
             real = owner.ravel() >= 0
             total += np.bincount(owner.ravel()[real], found[real], len(texts))
         return total
@@ -117,27 +120,38 @@ class RecurrentModel:
                 adam.update(self._gradients(before, after, states, trace, real / real.sum()))
         return self
 
-    def _gradients(self, before: np.ndarray, after: np.ndarray, states: np.ndarray, trace: list, weight: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, before: np.ndarray, after: np.ndarray, states: np.ndarray, trace: tuple[np.ndarray, ...], weight: np.ndarray) -> dict[str, np.ndarray]:
         s, u = self.state, self.weights["recurrent"]
-        slope = np.exp(self._log_shares(states))
-        slope[np.arange(after.size), after.ravel()] -= 1
-        slope *= weight[:, None]
+        _, slope, total_power = self._shares(states)
+        slope *= (weight / total_power)[:, None]
+        slope[np.arange(after.size), after.ravel()] -= weight
         flat = states.reshape(-1, s)
         from_out = (slope @ self.weights["out"].T).reshape(states.shape)
-        recurrent, entering = np.zeros_like(u), np.empty((*before.shape, 3 * s), np.float32)
-        back = np.zeros_like(states[0])
+        earlier, gates, new, inner = trace
+        keep, reset = gates[:, :, :s].copy(), gates[:, :, s:]
+        # What a state's slope is multiplied by on its way into both gates and the new value, for all steps at once.
+        to_new = (1 - keep) * (1 - new * new)
+        factors = np.empty((*before.shape, 3, s), np.float32)
+        np.multiply((earlier - new) * keep, 1 - keep, out=factors[:, :, 0])
+        np.multiply(to_new, reset, out=factors[:, :, 2])
+        np.multiply(factors[:, :, 2] * inner, 1 - reset, out=factors[:, :, 1])
+        inward, backward = np.empty_like(factors), np.ascontiguousarray(u.T)
+        begins, slopes, back = before == self.n_classes, from_out, np.float32(0)
+        some = begins.any(axis=1)
         for t in range(len(before) - 1, -1, -1):
-            h, keep, reset, new, inner = trace[t]
-            back = back + from_out[t]
-            d_new = back * (1 - keep) * (1 - new * new)
-            d_keep = back * (h - new) * keep * (1 - keep)
-            d_reset = d_new * inner * reset * (1 - reset)
-            entering[t] = np.concatenate((d_keep, d_reset, d_new), axis=1)
-            d_inner = np.concatenate((d_keep, d_reset, d_new * reset), axis=1)
-            recurrent += h.T @ d_inner
-            back = (back * keep + d_inner @ u.T) * (before[t] != self.n_classes)[:, None]
-        chosen = np.zeros((before.size, self.n_classes + 1), np.float32)
-        chosen[np.arange(before.size), before.ravel()] = 1
-        gradients = {"input": chosen.T @ entering.reshape(-1, 3 * s), "recurrent": recurrent, "out": flat.T @ slope, "bias": slope.sum(axis=0)}
+            slopes[t] += back
+            np.multiply(slopes[t][:, None], factors[t], out=inward[t])
+            back = slopes[t] * keep[t]
+            back += inward[t].reshape(-1, 3 * s) @ backward
+            if some[t]:
+                back[begins[t]] = 0
+        inward = inward.reshape(-1, 3 * s)
+        recurrent = earlier.reshape(-1, s).T @ inward
+        inward[:, 2 * s :] = (slopes * to_new).reshape(-1, s)
+        order = np.argsort(before.ravel(), kind="stable")
+        classes, first = np.unique(before.ravel()[order], return_index=True)
+        entering = np.zeros_like(self.weights["input"])
+        entering[classes] = np.add.reduceat(inward[order], first)
+        gradients = {"input": entering, "recurrent": recurrent, "out": flat.T @ slope, "bias": slope.sum(axis=0)}
         size = np.sqrt(sum(float((g * g).sum()) for g in gradients.values()))
         return {k: g * np.float32(min(1, 1 / max(size, 1e-9))) for k, g in gradients.items()}
