@@ -50,7 +50,7 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = WordIds.of(tokenizer_file), end_id.to_bytes(4, "little")
         for batch in batches:
-            for part, texts in blocks(batch, "text"):
+            for part, texts in blocks(batch, "text", max_bytes=1 << 20):
                 encoded = [ids + end for ids in words.encode(texts)]
                 places = [(i, at) for i, ids in enumerate(encoded) for at in range(0, len(ids), step)]
                 pieces = [encoded[i][at : at + step] for i, at in places]

@@ -23,28 +23,35 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+@cache
+def _tokenizer(tokenizer_file: str):
+    """The tokenizer of a file, loaded once in each Python process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 class WordIds:
     """Encodes texts with a lower-casing, byte-level tokenizer whose tokens never reach across white space.
 
     The ids of a text are then those of its words in a row, so they are looked up by word.
-    No more than about ``max_words`` words are remembered at a time.
+    No more than about ``max_words`` words are remembered at a time. They can take more than
+    100 MB, and Python workers outlive their tasks: use a new encoder in each task, so that its
+    memory is free for the next one.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 600_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer, max_words: int = 600_000):
+        self.tokenizer = tokenizer
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.characters = _byte_characters()
 
     @staticmethod
-    @cache
     def of(tokenizer_file: str) -> WordIds:
-        """The encoder for a file, loaded once in each Python process."""
-        return WordIds(tokenizer_file)
+        """A new encoder with the tokenizer of a file."""
+        return WordIds(_tokenizer(tokenizer_file))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """For each UTF-8 text, its ids as little-endian unsigned 32-bit numbers."""
